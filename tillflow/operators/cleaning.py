@@ -27,15 +27,16 @@ def _require_columns(df: DataFrame, columns: Sequence[str]) -> None:
         raise ValueError(f"columns not in the table: {missing}; table has {df.columns}")
 
 
-def enforce_schema(df: DataFrame, schema: StructType) -> DataFrame:
+def enforce_schema(df: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """Keep exactly the schema's columns, in schema order, converted to its types.
 
     Column names match case-sensitively and a missing column raises
-    ``ValueError``. Extra columns are dropped. Text converts by the tolerant
-    rules of :func:`tillflow.functions.numbers.convert_text`, so a failed
-    conversion gives NULL and no row is ever removed.
+    ``ValueError``. Extra columns are dropped, except those named in
+    ``keep``, which follow unchanged. Text converts by the tolerant rules of
+    :func:`tillflow.functions.numbers.convert_text`, so a failed conversion
+    gives NULL and no row is ever removed.
     """
-    _require_columns(df, schema.fieldNames())
+    _require_columns(df, list(schema.fieldNames()) + list(keep))
     types = dict(df.dtypes)
     out = []
     for f in schema.fields:
@@ -50,7 +51,7 @@ def enforce_schema(df: DataFrame, schema: StructType) -> DataFrame:
             out.append(src.cast("string").alias(f.name))
         else:
             out.append(src.try_cast(f.dataType).alias(f.name))
-    return df.select(*out)
+    return df.select(*out, *[F.col(c) for c in keep])
 
 
 def standardize_dates(
