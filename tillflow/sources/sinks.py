@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame
 SAVE_MODES = ("overwrite", "append", "ignore", "error")
 FORMATS = ("parquet", "csv")
 
-# CSV as written here: RFC 4180 quoting, NULL and empty text both as an empty field.
-CSV_WRITE_OPTIONS = {"quote": '"', "escape": '"', "emptyValue": "", "nullValue": ""}
+# CSV as written here: RFC 4180 quoting, values written verbatim including
+# surrounding spaces, and NULL and empty text both as an empty field.
+CSV_WRITE_OPTIONS = {"quote": '"', "escape": '"', "emptyValue": "", "nullValue": "",
+                     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_table(
