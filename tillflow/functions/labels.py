@@ -53,3 +53,13 @@ def calendar_parts(date: Column | str) -> dict[str, Column]:
     """Integer ``year`` and ``month`` (1 to 12) of a date column."""
     d = _col(date)
     return {"year": F.year(d).cast("int"), "month": F.month(d).cast("int")}
+
+
+def row_key(*cols: str) -> Column:
+    """A SHA-256 digest that identifies a row by the exact values of ``cols``.
+
+    The values are encoded as JSON with their column names, NULLs left
+    out, so distinct rows (NULL included) give distinct encodings. The
+    32-byte digest keeps deduplication state small however long the text.
+    """
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256))

@@ -221,3 +221,32 @@ def retail_batch_job(spark: SparkSession, folder: str) -> DataFrame:
     base = work_folder(spark, "retail-job")
     paths = run_retail_job(spark, folder, f"{base}/out", f"{base}/stage")
     return published_row_counts(spark, paths)
+
+
+def split_quarantine(spark: SparkSession, folder: str, clean_dir: str, quarantine_dir: str) -> None:
+    """Write usable cleaned sales to ``clean_dir`` and held-back rows, with reasons, to ``quarantine_dir``.
+
+    The split is computed once and staged next to the quarantine folder, so
+    both outputs come from the same evaluation of the cleaning shuffle.
+    """
+    marked = reports.quarantine_split(spark, folder)
+    staged = f"{quarantine_dir}/_staged"
+    write_table(marked, staged)
+    marked = spark.read.parquet(staged)
+    write_table(marked.where(~F.col("quarantined")).select(*retail.SALES_COLUMNS), clean_dir)
+    write_table(marked.where(F.col("quarantined")).drop("quarantined"), f"{quarantine_dir}/rows")
+
+
+def quarantine_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Split cleaned sales into the clean sales table and a quarantine folder; read both back.
+
+    Usable rows come back with an empty reason list, quarantined rows with
+    their reasons; together they are exactly the cleaned sales.
+    """
+    base = work_folder(spark, "quarantine")
+    split_quarantine(spark, folder, f"{base}/clean_sales", f"{base}/quarantine")
+    usable = spark.read.parquet(f"{base}/clean_sales").select(
+        *retail.SALES_COLUMNS, F.array().cast("array<string>").alias("reasons"), F.lit(False).alias("quarantined"))
+    held = spark.read.parquet(f"{base}/quarantine/rows").select(
+        *retail.SALES_COLUMNS, "reasons", F.lit(True).alias("quarantined"))
+    return usable.unionByName(held)

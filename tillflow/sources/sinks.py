@@ -28,12 +28,15 @@ def write_table(
     partition_by: Sequence[str] | None = None,
     mode: str = "overwrite",
     header: bool = True,
+    replace_partitions_only: bool = False,
 ) -> None:
     """Write a table to ``path``.
 
     ``mode`` is one of overwrite (replace the whole target), append, ignore
     (leave an existing target as it is) or error (fail if the target
     exists). ``format`` is parquet or csv; ``header`` applies to csv only.
+    With ``replace_partitions_only``, an overwrite of a partitioned target
+    replaces just the partitions present in ``df`` and leaves the others.
     """
     if format not in FORMATS:
         raise ValueError(f"unsupported format {format!r}; expected one of {FORMATS}")
@@ -43,6 +46,8 @@ def write_table(
     if cols:
         df = df.hint("rebalance", *cols)
     writer = df.write.mode(mode)
+    if replace_partitions_only:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
     if cols:
         writer = writer.partitionBy(*cols)
     if format == "csv":
