@@ -173,13 +173,15 @@ def sink_save_modes(spark: SparkSession, folder: str) -> DataFrame:
 OUTPUTS = ("enriched_sales", "monthly_quantity", "revenue", "enriched_sales_priced")
 
 
-def run_retail_job(spark: SparkSession, folder: str, out_dir: str, stage_dir: str) -> dict[str, str]:
+def run_retail_job(spark: SparkSession, folder: str, out_dir: str, stage_dir: str) -> dict[str, DataFrame]:
     """Turn the raw tables in ``folder`` into the four published datasets under ``out_dir``.
 
     Declared columns, types and unique keys come from the descriptor. The
-    cleaned dimensions and the sales matched to products are first written
-    to ``stage_dir``. Returns the path of each output. Any error stops the
-    run and propagates.
+    cleaned dimensions, the sales matched to products and the enriched sales
+    are first written to ``stage_dir``; every output is built from those
+    files. Returns, per output, the rows written to it, read from the
+    unpartitioned copies rather than by listing the partitioned folder. Any
+    error stops the run and propagates.
     """
     found = load_specs(read_table(spark, folder, DESCRIPTOR_TABLE))
     sales_spec, products_spec, stores_spec = (found["SalesTransactions"], found["Products"], found["Stores"])
@@ -187,40 +189,39 @@ def run_retail_job(spark: SparkSession, folder: str, out_dir: str, stage_dir: st
     products = retail.clean_dimension(read_table(spark, folder, products_spec.source_table), products_spec)
     stores = retail.clean_dimension(read_table(spark, folder, stores_spec.source_table), stores_spec)
 
-    write_table(products, f"{stage_dir}/products")
-    write_table(stores, f"{stage_dir}/stores")
-    products = spark.read.parquet(f"{stage_dir}/products")
-    stores = spark.read.parquet(f"{stage_dir}/stores")
-    write_table(retail.sales_with_products(sales, products), f"{stage_dir}/sales_with_products")
-    matched = spark.read.parquet(f"{stage_dir}/sales_with_products")
+    def staged(df: DataFrame, name: str) -> DataFrame:
+        write_table(df, f"{stage_dir}/{name}")
+        return spark.read.parquet(f"{stage_dir}/{name}")
+
+    products = staged(products, "products")
+    stores = staged(stores, "stores")
+    matched = staged(retail.sales_with_products(sales, products), "sales_with_products")
+    enriched = staged(retail.enriched_sales(matched, stores), "enriched_sales")
 
     paths = {name: f"{out_dir}/{name}" for name in OUTPUTS}
-    write_enriched(retail.enriched_sales(matched, stores), paths["enriched_sales"])
+    write_enriched(enriched, paths["enriched_sales"])
     write_table(retail.monthly_quantity_by_category(matched), paths["monthly_quantity"])
     write_table(retail.revenue_by_store_category(matched), paths["revenue"], "csv", header=True)
-    enriched = read_enriched(spark, paths["enriched_sales"]).select(*retail.ENRICHED_COLUMNS)
     write_table(retail.with_price_band(enriched, on_invalid="null"), paths["enriched_sales_priced"])
-    return paths
+    return {
+        "enriched_sales": enriched,
+        "monthly_quantity": spark.read.parquet(paths["monthly_quantity"]),
+        "revenue": read_revenue_csv(spark, paths["revenue"]),
+        "enriched_sales_priced": spark.read.parquet(paths["enriched_sales_priced"]),
+    }
 
 
-def published_row_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+def published_row_counts(written: dict[str, DataFrame]) -> DataFrame:
     """One row per published dataset with the rows written to it."""
-    readers = {
-        "enriched_sales": lambda p: read_enriched(spark, p),
-        "monthly_quantity": lambda p: spark.read.parquet(p),
-        "revenue": lambda p: read_revenue_csv(spark, p),
-        "enriched_sales_priced": lambda p: spark.read.parquet(p),
-    }
-    frames = [readers[name](path).agg(F.count(F.lit(1)).alias("rows"))
-              .select(F.lit(name).alias("output"), "rows") for name, path in paths.items()]
+    frames = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output"), "rows")
+              for name, df in written.items()]
     return reduce(DataFrame.unionByName, frames)
 
 
 def retail_batch_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the nightly job into a new output folder; report the rows of each output."""
     base = work_folder(spark, "retail-job")
-    paths = run_retail_job(spark, folder, f"{base}/out", f"{base}/stage")
-    return published_row_counts(spark, paths)
+    return published_row_counts(run_retail_job(spark, folder, f"{base}/out", f"{base}/stage"))
 
 
 def split_quarantine(spark: SparkSession, folder: str, clean_dir: str, quarantine_dir: str) -> None:
