@@ -20,6 +20,7 @@ CASES = [
     (profiles.dimension_key_conflicts, sql.DIMENSION_KEY_CONFLICTS),
     (profiles.orphan_sales_report, sql.ORPHAN_SALES_REPORT),
     (profiles.load_audit_by_file, sql.LOAD_AUDIT_BY_FILE),
+    (profiles.late_revenue_restatement, sql.LATE_REVENUE_RESTATEMENT),
 ]
 
 

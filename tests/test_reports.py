@@ -29,6 +29,8 @@ CASES = [
     (reports.dedup_by_key_counted_query, sql.DEDUP_BY_KEY_COUNTED),
     (reports.dedup_transactions_by_id, sql.DEDUP_TRANSACTIONS_BY_ID),
     (reports.quarantine_split, sql.QUARANTINE_TRANSACTIONS),
+    (reports.store_daily_sales, sql.STORE_DAILY_SALES),
+    (reports.category_revenue_share, sql.CATEGORY_REVENUE_SHARE),
 ]
 
 

@@ -149,3 +149,30 @@ def approx_price_quantiles_by_category(spark: SparkSession, folder: str) -> Data
     return out.select("category", "prices",
                       *[F.col("q")[i].cast(price_type).alias(n) for i, n in enumerate(("p50", "p90", "p99"))])
 
+
+
+def late_revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sale month: revenue first received within the month and revenue received after it.
+
+    Each distinct sale line counts once, at its earliest arrival. Revenue
+    that arrives after its sale month changes a month already reported;
+    ``late_share`` is that part of the month's revenue.
+    """
+    raw = reports.raw_sales(spark, folder)
+    firsts = raw.groupBy(*SIX).agg(F.min("received_at").alias("first_received"))
+    typed = enforce_schema(firsts, SALES_SPEC.schema(MONEY_TYPES), keep=["first_received"])
+    matched = join_dimension(typed, reports.clean_products(spark, folder).select("product_id"), "product_id")
+    received = utc_date("first_received")
+    late = (F.year(received) * 12 + F.month(received)
+            > F.year("transaction_date") * 12 + F.month("transaction_date"))
+    revenue = F.col("quantity") * F.col("price")
+    out = (matched.where(F.col("transaction_date").isNotNull())
+           .groupBy(F.year("transaction_date").cast("int").alias("year"),
+                    F.month("transaction_date").cast("int").alias("month"))
+           .agg(F.sum(revenue).alias("_all"), F.sum(F.when(late, revenue)).alias("_late")))
+    return out.select(
+        "year", "month", F.col("_all").cast("double").alias("total_revenue"),
+        F.coalesce(F.col("_late"), F.lit(0)).cast("double").alias("late_revenue"),
+        F.when(F.col("_all") != 0,
+               F.coalesce(F.col("_late"), F.lit(0)).cast("double") / F.col("_all").cast("double"))
+        .alias("late_share"))

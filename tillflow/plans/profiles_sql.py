@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from tillflow.plans.reports_sql import CLEAN_PRODUCTS, CLEAN_STORES, CLEAN_TRANSACTIONS, SALE_DATE, _date_expr
+from tillflow.plans.reports_sql import CLEAN_PRODUCTS, CLEAN_STORES, CLEAN_TRANSACTIONS, SALE_DATE
+from tillflow.plans.reports_sql import _date_expr
+from tillflow.plans.reports_sql import _decimal_expr as _decimal_text
 
 _SIX = "transaction_id, store_id, product_id, quantity, transaction_date, price"
 
@@ -87,3 +89,21 @@ SELECT source_file, COUNT(*) AS lines, COUNT(*) FILTER (WHERE rn > 1) AS repeats
        MIN(received_at) AS first_received, MAX(received_at) AS last_received
 FROM ranked GROUP BY source_file
 """
+
+LATE_REVENUE_RESTATEMENT = f"""
+WITH f AS (SELECT {_SIX}, MIN(received_at) AS first_received FROM pos_transactions GROUP BY ALL),
+t AS (SELECT f.product_id, {_decimal_text("f.quantity", 12, 3)} AS quantity, {SALE_DATE} AS sale_date,
+             {_decimal_text("f.price", 14, 4)} AS price, CAST(first_received AT TIME ZONE 'UTC' AS DATE) AS recv
+      FROM f),
+m AS (SELECT t.* FROM t JOIN ({CLEAN_PRODUCTS}) p ON t.product_id = p.product_id
+      WHERE sale_date IS NOT NULL)
+SELECT CAST(year(sale_date) AS INTEGER) AS year, CAST(month(sale_date) AS INTEGER) AS month,
+       CAST(SUM(quantity * price) AS DOUBLE) AS total_revenue,
+       CAST(COALESCE(SUM(quantity * price) FILTER (WHERE year(recv) * 12 + month(recv)
+            > year(sale_date) * 12 + month(sale_date)), 0) AS DOUBLE) AS late_revenue,
+       CASE WHEN SUM(quantity * price) <> 0 THEN
+         CAST(COALESCE(SUM(quantity * price) FILTER (WHERE year(recv) * 12 + month(recv)
+              > year(sale_date) * 12 + month(sale_date)), 0) AS DOUBLE)
+         / CAST(SUM(quantity * price) AS DOUBLE) END AS late_share
+FROM m GROUP BY 1, 2
+"""

@@ -128,3 +128,13 @@ def quarantine_split(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned sales with the reasons each row is held back, if any."""
     return retail.quarantine_reasons(clean_transactions(spark, folder), clean_products(spark, folder),
                                      clean_stores(spark, folder))
+
+
+def store_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales lines, quantity and revenue per store and sale day, from the cleaned sales."""
+    return retail.store_daily_sales(clean_transactions(spark, folder))
+
+
+def category_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's share of a store's revenue, from sales matched to products."""
+    return retail.category_revenue_share(sales_with_products(spark, folder))

@@ -159,3 +159,18 @@ FROM ({CLEAN_TRANSACTIONS}) s
 LEFT JOIN ({CLEAN_PRODUCTS}) p ON s.product_id = p.product_id
 LEFT JOIN ({CLEAN_STORES}) st ON s.store_id = st.store_id
 """
+
+STORE_DAILY_SALES = f"""
+SELECT store_id, transaction_date, COUNT(*) AS sales, CAST(SUM(quantity) AS DOUBLE) AS total_quantity,
+       CAST(SUM(quantity * price) AS DOUBLE) AS total_revenue
+FROM ({CLEAN_TRANSACTIONS}) GROUP BY 1, 2
+"""
+
+CATEGORY_REVENUE_SHARE = f"""
+WITH r AS (SELECT store_id, category, SUM(quantity * price) AS rev FROM ({SALES_WITH_PRODUCTS}) GROUP BY 1, 2)
+SELECT store_id, category, CAST(rev AS DOUBLE) AS total_revenue,
+       CAST(CASE WHEN SUM(rev) OVER (PARTITION BY store_id) <> 0
+                 THEN CAST(rev AS DOUBLE) / CAST(SUM(rev) OVER (PARTITION BY store_id) AS DOUBLE) END
+            AS DOUBLE) AS revenue_share
+FROM r
+"""

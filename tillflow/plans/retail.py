@@ -13,7 +13,7 @@ store list still count in them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FloatType
 
@@ -150,3 +150,25 @@ def one_sale_per_id(sales: DataFrame) -> DataFrame:
     code point and numbers and dates by value, NULLs last.
     """
     return dedup_by_key(sales, "transaction_id")
+
+
+def store_daily_sales(sales: DataFrame) -> DataFrame:
+    """Sales lines, quantity and revenue per store and sale day."""
+    return (sales.groupBy("store_id", "transaction_date")
+            .agg(F.count(F.lit(1)).alias("sales"),
+                 _exact_total(F.col("quantity")).alias("total_quantity"),
+                 _exact_total(F.col("quantity") * F.col("price")).alias("total_revenue")))
+
+
+def category_revenue_share(sales_products: DataFrame) -> DataFrame:
+    """Each category's revenue and its share of the store's revenue.
+
+    The store total is a window over the already aggregated rows, which hold
+    one row per store and category, so no window ever spans raw sales.
+    """
+    exact = (sales_products.groupBy("store_id", "category")
+             .agg(F.sum(F.col("quantity") * F.col("price")).alias("_revenue")))
+    store_total = F.sum("_revenue").over(Window.partitionBy("store_id"))
+    share = F.when(store_total != 0, F.col("_revenue").cast("double") / store_total.cast("double"))
+    return exact.select("store_id", "category", F.col("_revenue").cast("double").alias("total_revenue"),
+                        share.cast("double").alias("revenue_share"))
