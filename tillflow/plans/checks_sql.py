@@ -1,4 +1,4 @@
-"""Reference SQL for the data-quality reports, in DuckDB's dialect.
+"""What each data-quality report returns, stated as DuckDB SQL.
 
 Each constant states independently what one report returns, over the raw
 tables registered as views under their own names.

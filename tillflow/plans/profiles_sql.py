@@ -1,4 +1,4 @@
-"""Reference SQL for the exact profiles, in DuckDB's dialect."""
+"""What each exact profile returns, stated as DuckDB SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the published datasets read back, in DuckDB's dialect.
+"""What each published dataset reads back as, stated as DuckDB SQL.
 
 Text written as CSV or as a partition folder name comes back NULL when it
 was empty, so these statements turn empty text into NULL where the format

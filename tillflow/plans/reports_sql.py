@@ -1,4 +1,4 @@
-"""Reference SQL for the retail reports, in DuckDB's dialect.
+"""What each retail report returns, stated as DuckDB SQL.
 
 Each constant states independently, over the raw tables registered as views
 under their own names, what one report returns. Tests run it in DuckDB and
