@@ -169,3 +169,16 @@ def test_descriptor_flags(spark):
     bad = desc.withColumn("is_unique", F.lit("yes"))
     with pytest.raises(PySparkException):
         declared_schemas(bad).collect()
+
+
+def test_broadcast_check_bounds_rows_and_bytes(spark):
+    from tillflow.operators.joins import fits_broadcast, join_dimension
+    dim = spark.createDataFrame([("a", "x" * 100), ("b", None)], "k string, v string")
+    assert fits_broadcast(dim)
+    assert not fits_broadcast(dim, max_rows=1)
+    assert not fits_broadcast(dim, max_bytes=50)
+    fact = spark.createDataFrame([("a",), ("b",), ("c",), (None,)], "k string")
+    small = join_dimension(fact, dim, "k")
+    large = join_dimension(fact, dim, "k", max_rows=1)
+    assert sorted(small.collect()) == sorted(large.collect())
+    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.labels import row_key
 from tillflow.operators.cleaning import enforce_schema
-from tillflow.operators.joins import fits_broadcast
+from tillflow.operators.joins import fits_broadcast, join_dimension
 from tillflow.plans import retail
 from tillflow.plans.publish import ENRICHED_STORED_COLUMNS, PARTITION_COLUMNS, read_enriched
 from tillflow.sources.descriptor import MONEY_TYPES, SALES_SPEC
@@ -64,7 +64,8 @@ def unloaded_lines(spark: SparkSession, landing: DataFrame, state_dir: str) -> D
     files = _committed(_read_or_none(spark, f"{state_dir}/files"), last)
     if files is None:
         return landing
-    return landing.join(files.select("source_file"), "source_file", "left_anti")
+    # One row per loaded upload file: bounded by the number of files, not lines.
+    return join_dimension(landing, files.select("source_file").distinct(), "source_file", "left_anti")
 
 
 def keyed_lines(lines: DataFrame) -> DataFrame:

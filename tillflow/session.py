@@ -12,15 +12,24 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the retail jobs rely on: adaptive execution with skew handling,
-# UTC session time, and a RocksDB state store for streaming deduplication.
+# Settings the retail jobs are designed for on a large cluster:
+# - adaptive execution sizes shuffles at run time: start with many partitions and let it
+#   merge them towards 256 MB each, and split skewed join partitions;
+# - scans read 256 MB splits, so a day of uploads does not become millions of tiny tasks;
+# - UTC session time, so calendar days and months mean the same on every machine;
+# - a RocksDB state store with changelog checkpoints for streaming deduplication, whose
+#   state (one digest per distinct line) does not fit in executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
