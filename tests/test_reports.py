@@ -31,6 +31,7 @@ CASES = [
     (reports.quarantine_split, sql.QUARANTINE_TRANSACTIONS),
     (reports.store_daily_sales, sql.STORE_DAILY_SALES),
     (reports.category_revenue_share, sql.CATEGORY_REVENUE_SHARE),
+    (reports.revenue_float_arithmetic, sql.REVENUE_FLOAT_ARITHMETIC),
 ]
 
 

@@ -174,3 +174,19 @@ SELECT store_id, category, CAST(rev AS DOUBLE) AS total_revenue,
             AS DOUBLE) AS revenue_share
 FROM r
 """
+
+_FLOAT_TEXT = r"\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|infinity))\s*"
+
+
+def _float_expr(t: str) -> str:
+    return f"CASE WHEN regexp_full_match({t}, '{_FLOAT_TEXT}') THEN TRY_CAST(trim({t}) AS FLOAT) END"
+
+
+REVENUE_FLOAT_ARITHMETIC = f"""
+WITH s AS (
+  SELECT DISTINCT transaction_id, store_id, product_id, quantity, transaction_date, price FROM pos_transactions),
+f AS (SELECT store_id, product_id, {_float_expr('quantity')} AS q, {_float_expr('price')} AS p FROM s)
+SELECT f.store_id, c.category, SUM(CAST(CAST(q * p AS FLOAT) AS DOUBLE)) AS total_revenue
+FROM f JOIN ({CLEAN_PRODUCTS}) c ON f.product_id = c.product_id
+GROUP BY 1, 2
+"""
