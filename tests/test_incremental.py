@@ -78,3 +78,19 @@ def test_partition_refresh_rewrites_only_affected_partitions(spark, data_dir):
     assert new_lines.count() > 0
     from tillflow.plans.publish import read_enriched
     assert_matches(read_enriched(spark, dataset), folder, publish_sql.PUBLISH_ENRICHED_PARTITIONED)
+
+
+def test_repeat_check_reads_only_the_days_of_new_lines(spark):
+    import datetime as dt
+    from tillflow.sources.sinks import write_table
+    seen_rows = [(b"k1", 0, dt.date(2024, 3, 1)), (b"k2", 0, dt.date(2024, 3, 2)), (b"k3", 0, None)]
+    path = work_folder(spark, "seen-digests")
+    write_table(spark.createDataFrame(seen_rows, "line_key binary, run int, transaction_date date"), path,
+                partition_by=["transaction_date"])
+    seen = spark.read.schema("line_key binary, run int, transaction_date date").parquet(path)
+    new = spark.createDataFrame([(b"k1", dt.date(2024, 3, 1)), (b"k3", None), (b"k4", dt.date(2024, 3, 1))],
+                                "line_key binary, transaction_date date")
+    fresh = incremental._without_seen(new, seen)
+    assert sorted(r["line_key"] for r in fresh.collect()) == [b"k4"]
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    assert "2024-03-01" in plan and "2024-03-02" not in plan

@@ -6,6 +6,8 @@ State lives in plain Parquet folders under a state folder:
   commit point of run N; a run whose file list is absent never happened.
 * ``sales/run=N`` holds the typed sales run N added (sales load), or
   ``lines/run=N`` the keys of the raw lines run N took in (partition refresh).
+* ``candidates/run=N`` holds the distinct new lines of run N before repeats
+  are removed.
 * ``stage/run=N`` and ``applied/run=N`` (partition refresh) hold the new
   content of the partitions run N changes, and mark that it was applied.
 
@@ -13,9 +15,11 @@ The next run number is one above the last committed run, so a run that
 stopped before its commit is redone under the same number and overwrites
 whatever it had written: nothing is lost and nothing is added twice.
 
-Repeats are recognised by a digest of a line's six declared values. The
-anti-join of new lines against all earlier digests reads only that one
-small column of the state.
+Repeats are recognised by a digest of a line's six declared values. A
+repeat has the same sale-date text as the line it repeats, so both parse to
+the same sale day; the stored digests are therefore partitioned by sale day,
+and a run compares its new lines only with the digests of the days those
+lines fall on, not with every digest ever loaded.
 """
 
 from __future__ import annotations
@@ -23,6 +27,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DateType, IntegerType, StructField, StructType
 
 from tillflow.functions.labels import row_key
 from tillflow.operators.cleaning import enforce_schema
@@ -35,9 +40,14 @@ from tillflow.sources.sinks import write_table
 SIX = SALES_SPEC.column_names
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+# Largest number of distinct sale days whose digests a run selects by partition listing.
+PRUNE_MAX_DAYS = 10_000
+
+
+def _read_or_none(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
     try:
-        return spark.read.parquet(path)
+        reader = spark.read.schema(schema) if schema is not None else spark.read
+        return reader.parquet(path)
     except AnalysisException as e:
         if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
             return None
@@ -74,10 +84,35 @@ def keyed_lines(lines: DataFrame) -> DataFrame:
     return enforce_schema(raw, SALES_SPEC.schema(MONEY_TYPES), keep=["line_key"])
 
 
+def _digest_schema(with_sales: bool) -> StructType:
+    fields = [StructField("line_key", BinaryType())]
+    if with_sales:
+        typed = SALES_SPEC.schema(MONEY_TYPES)
+        fields += [f for f in typed.fields if f.name != "transaction_date"]
+    fields += [StructField("run", IntegerType()), StructField("transaction_date", DateType())]
+    return StructType(fields)
+
+
+def _stage_candidates(spark: SparkSession, new_lines: DataFrame, state_dir: str, run: int) -> DataFrame:
+    # Written once so that the day list and the anti-join read the same rows.
+    path = f"{state_dir}/candidates/run={run}"
+    write_table(keyed_lines(new_lines), path)
+    return spark.read.parquet(path)
+
+
 def _without_seen(lines: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """Lines whose digest is not among the ``seen`` digests of the same sale day."""
     if seen is None:
         return lines
-    return lines.join(seen.select("line_key"), "line_key", "left_anti")
+    days = lines.select("transaction_date").where(F.col("transaction_date").isNotNull()).distinct()
+    undated = seen.where(F.col("transaction_date").isNull())
+    if fits_broadcast(days, max_rows=PRUNE_MAX_DAYS):
+        wanted = [r[0] for r in days.collect()]
+        dated = seen.where(F.col("transaction_date").isin(wanted)) if wanted else None
+    else:
+        dated = seen.join(days, "transaction_date", "left_semi")
+    relevant = undated if dated is None else dated.unionByName(undated)
+    return lines.join(relevant.select("line_key"), "line_key", "left_anti")
 
 
 def stage_sales_run(spark: SparkSession, landing: DataFrame, state_dir: str) -> tuple[int, DataFrame] | None:
@@ -92,9 +127,9 @@ def stage_sales_run(spark: SparkSession, landing: DataFrame, state_dir: str) ->
     new_files = new_lines.select("source_file").distinct()
     if new_files.isEmpty():
         return None
-    seen = _committed(_read_or_none(spark, f"{state_dir}/sales"), last)
-    fresh = _without_seen(keyed_lines(new_lines), seen)
-    write_table(fresh, f"{state_dir}/sales/run={run}")
+    seen = _committed(_read_or_none(spark, f"{state_dir}/sales", _digest_schema(True)), last)
+    fresh = _without_seen(_stage_candidates(spark, new_lines, state_dir, run), seen)
+    write_table(fresh, f"{state_dir}/sales/run={run}", partition_by=["transaction_date"])
     return run, new_files
 
 
@@ -116,7 +151,7 @@ def load_uploads(spark: SparkSession, landing: DataFrame, state_dir: str) -> int
 def loaded_sales(spark: SparkSession, state_dir: str) -> DataFrame:
     """The sales table: typed sales of every committed run."""
     last = last_committed_run(spark, state_dir)
-    sales = _committed(_read_or_none(spark, f"{state_dir}/sales"), last)
+    sales = _committed(_read_or_none(spark, f"{state_dir}/sales", _digest_schema(True)), last)
     if sales is None:
         return spark.createDataFrame([], SALES_SPEC.schema(MONEY_TYPES))
     return sales.select(*SIX)
@@ -161,8 +196,8 @@ def stage_refresh(spark: SparkSession, landing: DataFrame, products: DataFrame,
     new_files = new_lines.select("source_file").distinct()
     if new_files.isEmpty():
         return None
-    seen = _committed(_read_or_none(spark, f"{state_dir}/lines"), last)
-    fresh = _without_seen(keyed_lines(new_lines), seen)
+    seen = _committed(_read_or_none(spark, f"{state_dir}/lines", _digest_schema(False)), last)
+    fresh = _without_seen(_stage_candidates(spark, new_lines, state_dir, run), seen)
 
     new_rows = retail.enriched_sales(retail.sales_with_products(fresh.drop("line_key"), products), stores)
     new_rows = new_rows.select(*ENRICHED_STORED_COLUMNS)
@@ -174,7 +209,8 @@ def stage_refresh(spark: SparkSession, landing: DataFrame, products: DataFrame,
     else:
         content = new_rows
     write_table(content, f"{state_dir}/stage/run={run}")
-    write_table(fresh.select("line_key"), f"{state_dir}/lines/run={run}")
+    write_table(fresh.select("line_key", "transaction_date"), f"{state_dir}/lines/run={run}",
+                partition_by=["transaction_date"])
     write_table(new_files, f"{state_dir}/files/run={run}")
     return run
 
