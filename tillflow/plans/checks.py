@@ -134,7 +134,8 @@ def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 def complete_profile(desc: DataFrame, profile: DataFrame) -> DataFrame:
     """Profile rows for every declared column, zero where a table has no rows."""
     declared = desc.select("dataset", "column_name", F.col("column_type").alias("declared_type"))
-    joined = F.broadcast(declared).join(profile.drop("declared_type"), ["dataset", "column_name"], "left")
+    # The profile holds one row per declared column, so broadcasting it is bounded by the descriptor.
+    joined = declared.join(F.broadcast(profile.drop("declared_type")), ["dataset", "column_name"], "left")
     return joined.select(
         "dataset", "column_name", "declared_type",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)

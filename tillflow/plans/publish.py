@@ -18,7 +18,7 @@ from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, St
 
 from tillflow.plans import reports, retail
 from tillflow.session import work_folder
-from tillflow.sources.csv import read_csv_raw
+from tillflow.sources.csv import read_csv_raw, read_csv_text, read_csv_typed
 from tillflow.sources.descriptor import MONEY_TYPES, load_specs
 from tillflow.sources.sinks import write_table
 from tillflow.sources.tables import DESCRIPTOR_TABLE, read_table
@@ -69,8 +69,8 @@ def read_enriched_slice(spark: SparkSession, path: str, category: str, first_day
 
 
 def read_revenue_csv(spark: SparkSession, path: str) -> DataFrame:
-    return (spark.read.option("header", "true").option("quote", '"').option("escape", '"')
-            .option("multiLine", "true").schema(REVENUE_SCHEMA).csv(path))
+    """Read the published revenue CSV with its three columns typed."""
+    return read_csv_typed(spark, path, REVENUE_SCHEMA)
 
 
 # ---------------------------------------------------------------------------
@@ -90,9 +90,7 @@ def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
     with_header, without = work_folder(spark, "csv-header"), work_folder(spark, "csv-plain")
     write_table(stores, with_header, "csv", header=True)
     write_table(stores, without, "csv", header=False)
-    text3 = StructType([StructField(c, StringType()) for c in stores.columns])
-    plain = (spark.read.option("header", "false").option("quote", '"').option("escape", '"')
-             .option("multiLine", "true").schema(text3).csv(without))
+    plain = read_csv_text(spark, without, stores.columns)
     return (read_csv_raw(spark, with_header).select(F.lit(True).alias("has_header"), *stores.columns)
             .unionByName(plain.select(F.lit(False).alias("has_header"), *stores.columns)))
 

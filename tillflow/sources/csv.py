@@ -11,7 +11,7 @@ Spark reads in parallel.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 CSV_OPTIONS = {"quote": '"', "escape": '"', "multiLine": "true", "mode": "PERMISSIVE"}
 
@@ -39,3 +39,9 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType,
             .option("dateFormat", date_format)
             .schema(schema)
             .csv(path))
+
+
+def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Read headerless CSV files as text columns named, in order, by ``columns``."""
+    schema = StructType([StructField(c, StringType()) for c in columns])
+    return spark.read.options(**CSV_OPTIONS).option("header", "false").schema(schema).csv(path)
