@@ -96,11 +96,21 @@ def _survivors(df: DataFrame, key: str, order: Sequence[str] | None, count: bool
     others = [c for c in df.columns if c != key]
     order = list(order) if order is not None else others
     _require_columns(df, order)
-    payload = [F.col(c).alias(f"_p_{c}") for c in others]
+    # Ordering columns already travel in the struct as sort fields; only the
+    # remaining columns ride along as payload, so no value is shuffled twice.
+    payload = [F.col(c).alias(f"_p_{c}") for c in others if c not in order]
     best = F.min(F.struct(*first_by(order), *payload)).alias("_best")
     aggs = [best] + ([F.count(F.lit(1)).alias("_rows")] if count else [])
     grouped = df.groupBy(key).agg(*aggs)
-    cols = [F.col(key) if c == key else F.col(f"_best._p_{c}").alias(c) for c in df.columns]
+    position = {c: i for i, c in enumerate(order)}
+    cols = []
+    for c in df.columns:
+        if c == key:
+            cols.append(F.col(key))
+        elif c in position:
+            cols.append(F.col(f"_best._v{position[c]}").alias(c))
+        else:
+            cols.append(F.col(f"_best._p_{c}").alias(c))
     if count:
         cols.append((F.col("_rows") - 1).alias("duplicates_removed"))
     return grouped.select(*cols)
