@@ -109,3 +109,17 @@ def test_batch_job_publishes_four_outputs(spark, odd):
         "monthly_quantity": reports.monthly_quantity_by_category(spark, odd).count(),
         "revenue": reports.revenue_by_store_category(spark, odd).count(),
     }
+
+
+def test_partitioned_write_gives_one_file_per_folder(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    path = work_folder(spark, "layout")
+    publish.write_enriched(reports.enriched_sales(spark, folder), path)
+    local = path.replace("file:", "")
+    counts = {}
+    for root, _, files in os.walk(local):
+        data = [f for f in files if f.endswith(".parquet")]
+        if data:
+            counts[os.path.relpath(root, local)] = len(data)
+    assert counts and all(n == 1 for n in counts.values())
+    assert all(p.startswith("category=") and "/transaction_date=" in p for p in counts)
