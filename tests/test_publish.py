@@ -123,3 +123,15 @@ def test_partitioned_write_gives_one_file_per_folder(spark, data_dir):
             counts[os.path.relpath(root, local)] = len(data)
     assert counts and all(n == 1 for n in counts.values())
     assert all(p.startswith("category=") and "/transaction_date=" in p for p in counts)
+
+
+def test_batch_job_rerun_leaves_the_same_outputs(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    base = work_folder(spark, "rerun")
+    first = publish.run_retail_job(spark, folder, f"{base}/out", f"{base}/stage-1")
+    before = {name: sorted(map(tuple, df.collect()), key=repr) for name, df in first.items()}
+    second = publish.run_retail_job(spark, folder, f"{base}/out", f"{base}/stage-2")
+    after = {name: sorted(map(tuple, df.collect()), key=repr) for name, df in second.items()}
+    assert before == after
+    enriched = publish.read_enriched(spark, f"{base}/out/enriched_sales")
+    assert enriched.count() == len(after["enriched_sales"])
