@@ -33,10 +33,12 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def descriptor(spark: SparkSession, folder: str) -> DataFrame:
+    """The column descriptor table."""
     return read_table(spark, folder, DESCRIPTOR_TABLE)
 
 
 def specs(spark: SparkSession, folder: str) -> dict[str, DatasetSpec]:
+    """The declared datasets, keyed by dataset name."""
     return load_specs(descriptor(spark, folder))
 
 

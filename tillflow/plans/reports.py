@@ -24,6 +24,7 @@ from tillflow.sources.tables import (
 
 
 def raw_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The till lines exactly as received: all eight columns, text not typed."""
     return read_table(spark, folder, SALES_TABLE)
 
 
