@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 BLOCK_BYTES = 1 << 20
 CYCLE = 10_000
 NAMED_SOURCES = 1_000
-RUN_ROWS = 100_000
+RUN_ROWS = 10_000
 
 
 def timetable(parts: dict[int, int]) -> dict[int, list[int]]:
