@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm import toxicity
+from tillflow.llm.encoding import decode, encode
 from tillflow.llm.html import extract_text
 from tillflow.llm.mixing import mix_sources
+from tillflow.llm.neighbours import nearest_neighbours
 from tillflow.llm.quality import judge
 from tillflow.llm.sharding import record_bytes, shuffle_to_shards
+from tillflow.llm.token_counts import count_tokens
 from tillflow.session import work_folder
 from tillflow.sources.tables import read_table
 
 SHARDS = 24
 
 
+def vocabulary_path() -> str:
+    """The SentencePiece model file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in a mix of the sources, weighted by the square root of their sizes."""
     docs = read_table(spark, folder, "documents").select("doc_id", "source", F.octet_length("text").alias("size"))
@@ -53,3 +63,23 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article text of every web page."""
     pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
     return extract_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings to every hundredth one."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many tokens each document has under the unigram reading of the vocabulary."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
+    return count_tokens(docs, vocabulary_path())
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The token ids of every document, and whether they decode to exactly its text."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    back = decode(encode(docs, vocabulary_path()), vocabulary_path())
+    return back.select("doc_id", F.size("tokens").alias("n_tokens"), "tokens",
+                       (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("decodes_exactly"))
