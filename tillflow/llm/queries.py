@@ -12,8 +12,10 @@ from tillflow.llm.encoding import decode, encode
 from tillflow.llm.html import extract_text
 from tillflow.llm.mixing import mix_sources
 from tillflow.llm.neighbours import nearest_neighbours
+from tillflow.llm.passages import remove_repeats
 from tillflow.llm.quality import judge
 from tillflow.llm.sharding import record_bytes, shuffle_to_shards
+from tillflow.llm.similar import similar_documents
 from tillflow.llm.token_counts import count_tokens
 from tillflow.session import work_folder
 from tillflow.sources.tables import read_table
@@ -83,3 +85,18 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     back = decode(encode(docs, vocabulary_path()), vocabulary_path())
     return back.select("doc_id", F.size("tokens").alias("n_tokens"), "tokens",
                        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("decodes_exactly"))
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document repeat earlier passages, and a digest of the words that stay."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    cut = remove_repeats(docs, work_folder(spark, "passages"))
+    words = F.regexp_replace("text", r"[ \t\n\x0B\f\r]+", " ")
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.trim(words), 256).alias("kept_sha256"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents linked by a similarity of 0.9 or more between their sets of three-word sequences."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return similar_documents(docs, work_folder(spark, "similar"), grams=3, percent=90).toDF(
+        "doc_id", "n_shingles", "component_id")
