@@ -35,10 +35,9 @@ BLOCK = 10
 CHUNK_BYTES = 4 << 20
 # Text whose hashes share a bucket; a bucket is held by one task.
 BUCKET_BYTES = 12 << 20
-# Places are sent to all tasks up to this size; beyond it, texts are shuffled to them.
-BROADCAST_BYTES = 48 << 20
 
 _PACKED = "bucket int, size int, places binary, keys binary, settled boolean"
+_PARTS = "part int, size int, places binary"
 _PLACES = "doc_id long, places array<int>"
 
 
@@ -77,8 +76,8 @@ def _scatter(key: np.ndarray, doc: np.ndarray, place: np.ndarray, buckets: int,
         ["bucket", "size", "places", "keys", "settled"])
 
 
-def _gather(bucket: pa.Table, blocks: bool) -> pa.Table:
-    """The places found in one bucket, by document."""
+def _gather(bucket: pa.Table, buckets: int, blocks: bool) -> pa.Table:
+    """The places found in one bucket, packed for each part of the documents."""
     settled, entries, keys = [], [], []
     for size, places, key, done in zip(*(bucket[c].to_pylist() for c in ("size", "places", "keys", "settled"))):
         (settled if done else entries).append(unpack(places, size, np.int64, np.int32))
@@ -95,7 +94,21 @@ def _gather(bucket: pa.Table, blocks: bool) -> pa.Table:
             found = order[~first]
         settled.append((doc[found], place[found]))
     doc, place = (np.concatenate(x) for x in zip(*settled))
-    order = np.argsort(doc, kind="stable")
+    part = doc % buckets
+    order = np.lexsort((place, doc, part))
+    ends = np.searchsorted(part[order], np.arange(buckets + 1))
+    filled = np.flatnonzero(np.diff(ends))
+    groups = [order[ends[p]:ends[p + 1]] for p in filled]
+    return pa.table({"part": pa.array(filled, pa.int32()), "size": pa.array([len(g) for g in groups], pa.int32()),
+                     "places": pa.array([pack(doc[g], place[g]) for g in groups], pa.binary())})
+
+
+def _by_document(part: pa.Table) -> pa.Table:
+    """All places found in the documents of one part."""
+    doc, place = (np.concatenate(x) for x in zip(*(
+        unpack(places, size, np.int64, np.int32) for places, size in zip(
+            part["places"].to_pylist(), part["size"].to_pylist()))))
+    order = np.lexsort((place, doc))
     doc, place = doc[order], place[order]
     starts = np.flatnonzero(np.diff(doc, prepend=doc[:1] - 1))
     return pa.table({"doc_id": doc[starts], "places": pa.ListArray.from_arrays(
@@ -135,16 +148,11 @@ def _extend(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Reco
 def _find(texts: DataFrame, scatter, buckets: int, blocks: bool, path: str) -> DataFrame:
     # Places by document, written so that later steps read them instead of searching again.
     (texts.mapInArrow(partial(scatter, buckets=buckets), _PACKED)
-     .groupBy("bucket").applyInArrow(lambda bucket: _gather(bucket, blocks), _PLACES)
-     .groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places")).write.parquet(path))
+     .groupBy("bucket").applyInArrow(lambda bucket: _gather(bucket, buckets, blocks), _PARTS)
+     .groupBy("part").applyInArrow(_by_document, _PLACES).write.parquet(path))
     return texts.sparkSession.read.parquet(path)
 
 
-def _with_places(docs: DataFrame, places: DataFrame, how: str) -> DataFrame:
-    size = places.agg(F.sum(F.size("places") * 4 + 64)).first()[0] or 0
-    return docs.join(F.broadcast(places) if size <= BROADCAST_BYTES else places, "doc_id", how)
-
-
 def repeated_runs(docs: DataFrame, work_dir: str) -> DataFrame:
     """Where runs of ``WINDOW`` words begin that also begin earlier: ``doc_id`` and ``places``.
 
@@ -155,7 +163,7 @@ def repeated_runs(docs: DataFrame, work_dir: str) -> DataFrame:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, -(-size // BUCKET_BYTES))
     hits = _find(texts, _probe, buckets, True, f"{work_dir}/hits")
-    return _find(_with_places(texts, hits, "inner"), _extend, buckets, False, f"{work_dir}/repeats")
+    return _find(texts.join(hits, "doc_id"), _extend, buckets, False, f"{work_dir}/repeats")
 
 
 def _cut(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
@@ -192,5 +200,5 @@ def remove_repeats(docs: DataFrame, work_dir: str) -> DataFrame:
     """
     kept = docs.drop("n_words", "n_removed", "places")
     schema = StructType([*kept.schema.fields, StructField("n_words", LongType()), StructField("n_removed", LongType())])
-    return _with_places(kept, repeated_runs(docs, work_dir), "left").mapInArrow(
+    return kept.join(repeated_runs(docs, work_dir), "doc_id", "left").mapInArrow(
         partial(_cut, names=schema.names), schema)

@@ -162,7 +162,8 @@ def _scatter(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Rec
             ["bucket", "size", "docs", "keys"])
 
 
-def _gather(bucket: pa.Table) -> pa.Table:
+def _gather(bucket: pa.Table, buckets: int) -> pa.Table:
+    # The links of one bucket, packed for each part of the documents: most pairs come from many buckets.
     links, keys, docs = [np.zeros((0, 2), np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for size, packed, key in zip(*(bucket[c].to_pylist() for c in ("size", "docs", "keys"))):
         if key is None:
@@ -173,7 +174,18 @@ def _gather(bucket: pa.Table) -> pa.Table:
     doc = np.concatenate(docs)
     order, first, head = _stars(np.concatenate(keys), doc)
     links.append(_links(head[~first], doc[order][~first]))
-    a, b = np.concatenate(links).T
+    a, b = np.unique(np.concatenate(links), axis=0).T
+    part = a % buckets
+    groups = [(p, np.flatnonzero(part == p)) for p in np.unique(part)]
+    return pa.table({"part": pa.array([p for p, _ in groups], pa.int32()),
+                     "size": pa.array([len(g) for _, g in groups], pa.int32()),
+                     "links": pa.array([pack(a[g], b[g]) for _, g in groups], pa.binary())})
+
+
+def _distinct(part: pa.Table) -> pa.Table:
+    links = [np.stack(unpack(packed, size, np.int64, np.int64), 1) for packed, size in zip(
+        part["links"].to_pylist(), part["size"].to_pylist())]
+    a, b = np.unique(np.concatenate(links), axis=0).T
     return pa.table({"a": a, "b": b})
 
 
@@ -246,7 +258,8 @@ def similar_documents(docs: DataFrame, work_dir: str, grams: int = 5, percent: i
     buckets = max(1, -(-keys // BUCKET_KEYS))
     near = (sets.select("doc_id", "keys").mapInArrow(
         partial(_scatter, buckets=buckets), "bucket int, size int, docs binary, keys binary")
-        .groupBy("bucket").applyInArrow(_gather, "a long, b long"))
+        .groupBy("bucket").applyInArrow(lambda bucket: _gather(bucket, buckets), "part int, size int, links binary")
+        .groupBy("part").applyInArrow(_distinct, "a long, b long"))
     tiles = components(near, f"{work_dir}/near").toDF("doc_id", "tile").join(equal.select("doc_id", "size"), "doc_id")
     sums = tiles.groupBy("tile").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("grams")).where("n > 1")
     blocks = F.ceil(F.col("grams") / TILE_GRAMS).cast("int")
