@@ -7,9 +7,9 @@ as a menu or a licence note, says nothing about this one. Such lines are
 removed, and a document of which too little is left is rejected.
 
 Copies of a document count once in these line counts. Otherwise every line
-of a much copied document would look like a menu. Documents count as copies
-when the smallest of their line hashes agree, which holds for most near
-copies too.
+of a much copied document would look like a menu. For the count of a line, documents are
+copies when the smallest hash of their other lines agrees, which holds for
+most near copies too.
 """
 
 from __future__ import annotations
@@ -125,8 +125,10 @@ def text_profiles(docs: DataFrame) -> DataFrame:
 
 def common_lines(profiles: DataFrame, share: float = COMMON_SHARE, documents: int = COMMON_DOCUMENTS) -> DataFrame:
     """For every row that has common lines: ``row``, their numbers ``lost_lines`` and their ``lost_words``."""
-    lines = profiles.select("row", "source", F.array_min("line_key").alias("kind"),
-                            F.inline(F.arrays_zip(*_LINES))).withColumn("line", F.xxhash64("source", "line_key"))
+    smallest = F.slice(F.array_sort(F.array_distinct("line_key")), 1, 2)
+    lines = (profiles.select("row", "source", smallest.alias("smallest"), F.inline(F.arrays_zip(*_LINES)))
+             .withColumn("kind", F.coalesce(F.array_min(F.array_remove("smallest", F.col("line_key"))), "line_key"))
+             .withColumn("line", F.xxhash64("source", "line_key")))
     sizes = profiles.groupBy("source").agg(F.count(F.lit(1)).alias("total"))
     common = (lines.groupBy("source", "line", "kind").agg(F.lit(1).alias("one"))
               .groupBy("source", "line").agg(F.count(F.lit(1)).alias("n"))
