@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -94,3 +95,27 @@ def test_repeat_check_reads_only_the_days_of_new_lines(spark):
     assert sorted(r["line_key"] for r in fresh.collect()) == [b"k4"]
     plan = fresh._jdf.queryExecution().executedPlan().toString()
     assert "2024-03-01" in plan and "2024-03-02" not in plan
+
+
+def test_refresh_keeps_stored_sales_when_a_category_is_empty_text(spark):
+    # Made-up sales of one day: the first has no category, the second an empty one.
+    dataset, state = work_folder(spark, "empty-category"), work_folder(spark, "empty-category-state")
+    columns = "transaction_id string, store_id string, product_id string, quantity string, " \
+              "transaction_date string, price string, source_file string"
+    lines = [("t1", "s", "p1", "1", "2024-03-01", "2", "a.csv"), ("t2", "s", "p2", "1", "2024-03-01", "3", "b.csv")]
+    products = spark.createDataFrame([("p1", "tea", None), ("p2", "jam", "")],
+                                     "product_id string, product_name string, category string")
+    stores = spark.createDataFrame([("s", "shop", "town")], "store_id string, store_name string, location string")
+    for n in (1, 2):
+        incremental.refresh_enriched(spark, spark.createDataFrame(lines[:n], columns), products, stores, dataset, state)
+    assert {r["transaction_id"] for r in incremental.read_enriched(spark, dataset).collect()} == {"t1", "t2"}
+
+
+@pytest.mark.parametrize("most_days", [10_000, 0])
+def test_repeats_are_found_by_day_list_and_by_join(spark, monkeypatch, most_days):
+    monkeypatch.setattr(incremental, "PRUNE_MAX_DAYS", most_days)
+    schema = "line_key string, transaction_date date"
+    day, other = dt.date(2024, 3, 1), dt.date(2024, 3, 2)
+    lines = spark.createDataFrame([("a", day), ("b", other), ("c", None), ("d", day)], schema)
+    seen = spark.createDataFrame([("a", day), ("c", None), ("x", other)], schema)
+    assert {r["line_key"] for r in incremental._without_seen(lines, seen).collect()} == {"b", "d"}

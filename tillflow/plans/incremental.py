@@ -200,7 +200,9 @@ def stage_refresh(spark: SparkSession, landing: DataFrame, products: DataFrame,
     fresh = _without_seen(_stage_candidates(spark, new_lines, state_dir, run), seen)
 
     new_rows = retail.enriched_sales(retail.sales_with_products(fresh.drop("line_key"), products), stores)
-    new_rows = new_rows.select(*ENRICHED_STORED_COLUMNS)
+    # Stored partitions cannot tell empty text from NULL, so both are one category here too.
+    new_rows = new_rows.select(*ENRICHED_STORED_COLUMNS).withColumn(
+        "category", F.when(F.col("category") != "", F.col("category")))
     existing = _read_or_none(spark, dataset_dir)
     if existing is not None:
         existing = read_enriched(spark, dataset_dir)
