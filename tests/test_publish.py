@@ -51,7 +51,7 @@ def test_publish_enriched_partitioned_reads_back_enriched(spark, odd):
 
 def test_publish_monthly_and_revenue_round_trip(spark, odd):
     assert_matches(publish.publish_monthly_quantity(spark, odd), odd, sql.MONTHLY_QUANTITY_BY_CATEGORY)
-    want = ("SELECT store_id, NULLIF(category, '') AS category, total_revenue FROM ("
+    want = ("SELECT store_id, category, total_revenue FROM ("
             + sql.REVENUE_BY_STORE_CATEGORY + ")")
     assert_matches(publish.publish_revenue_csv(spark, odd), odd, want)
 

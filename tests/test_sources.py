@@ -7,8 +7,9 @@ import math
 import os
 
 import pytest
-from pyspark.sql.types import DateType, FloatType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, DoubleType, FloatType, StringType, StructField, StructType
 
+from tillflow.functions.numbers import is_iso_date_text, parse_decimal
 from tillflow.plans import checks, profiles, reports
 from tillflow.session import work_folder
 from tillflow.sources.csv import read_csv_raw, read_csv_typed
@@ -80,3 +81,24 @@ def test_results_do_not_depend_on_shuffle_partitions(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert before == after
+
+
+def test_extreme_and_unusual_number_texts(spark):
+    texts = ["1e-100000000", "1e100000000", "0e5", "1e2", "2.345", "5d", "0x1p3"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_decimal("t", 14, 4)).collect()
+    assert [None if r[0] is None else float(r[0]) for r in rows] == [0.0, None, 0.0, 100.0, 2.345, None, None]
+    date = spark.createDataFrame([("2024-03-01 note\nmore",)], "t string").select(is_iso_date_text("t"))
+    assert date.first()[0]
+
+
+def test_typed_csv_takes_only_plain_numbers(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("n\n5d\n0x1p3\n2f\n1e1\nNaN\n")
+    got = read_csv_typed(spark, str(tmp_path), StructType([StructField("n", DoubleType())])).collect()
+    assert [str(r["n"]) for r in got] == ["None", "None", "None", "10.0", "nan"]
+
+
+def test_csv_keeps_empty_text_apart_from_null(spark):
+    path = work_folder(spark, "csv-empty")
+    rows = [("a", ""), ("b", None), ("", "x")]
+    write_table(spark.createDataFrame(rows, "k string, v string"), path, "csv")
+    assert {tuple(r) for r in read_csv_raw(spark, path).collect()} == set(rows)

@@ -20,7 +20,7 @@ FLOAT_TEXT = r"\A\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|infinity))\s*
 # A plain ISO date as a cast reads it: four-digit year, optionally followed by
 # dash and a one- or two-digit month, optionally followed by dash and a one- or
 # two-digit day, optionally followed by a space or 'T' and anything.
-ISO_DATE_TEXT = r"\A\s*\d{4}(-\d{1,2}(-\d{1,2}([ T].*)?)?)?\s*\z"
+ISO_DATE_TEXT = r"\A\s*\d{4}(-\d{1,2}(-\d{1,2}([ T](?s:.*))?)?)?\s*\z"
 _ISO_DATE_HEAD = r"^\s*(\d{4}(-\d{1,2}(-\d{1,2})?)?)"
 
 
@@ -36,7 +36,12 @@ def parse_decimal(text: Column | str, precision: int, scale: int) -> Column:
     NaN, empty text), NULL, or a value too large for the type gives NULL.
     """
     col = _col(text)
-    return F.when(col.rlike(NUMBER_TEXT), F.trim(col).try_cast(DecimalType(precision, scale)))
+    kind = DecimalType(precision, scale)
+    # A decimal writes out every zero of an exponent, so extreme ones are settled by their size first.
+    size = F.abs(F.trim(col).try_cast("double"))
+    value = (F.when(size < 10.0 ** -(scale + 2), F.lit(0).cast(kind))
+             .when(size < 10.0 ** (precision + 1), F.trim(col).try_cast(kind)))
+    return F.when(col.rlike(NUMBER_TEXT), value)
 
 
 def parse_float(text: Column | str, data_type: DataType | None = None) -> Column:

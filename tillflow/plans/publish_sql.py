@@ -23,7 +23,7 @@ PUBLISH_ENRICHED_PARTITIONED = f"SELECT {_STORED} FROM ({ENRICHED_SALES})"
 
 PUBLISH_MONTHLY_QUANTITY = MONTHLY_QUANTITY_BY_CATEGORY
 
-PUBLISH_REVENUE_CSV = (f"SELECT NULLIF(store_id, '') AS store_id, NULLIF(category, '') AS category, "
+PUBLISH_REVENUE_CSV = (f"SELECT store_id, category, "
                        f"total_revenue FROM ({REVENUE_BY_STORE_CATEGORY})")
 
 PUBLISH_ENRICHED_PRICED = ENRICHED_SALES_PRICED
@@ -36,8 +36,7 @@ PARTITIONED_SINK = (f"SELECT NULLIF(category, '') AS category, transaction_date,
 ENRICHED_SLICE_READ = (f"SELECT {_STORED} FROM ({ENRICHED_SALES}) WHERE category = 'Dairy' "
                        f"AND transaction_date BETWEEN DATE '2024-03-01' AND DATE '2024-03-07'")
 
-_STORES_TEXT = ("NULLIF(store_id, '') AS store_id, NULLIF(store_name, '') AS store_name, "
-                "NULLIF(location, '') AS location")
+_STORES_TEXT = "store_id, store_name, location"
 
 CSV_SINK = (f"SELECT true AS has_header, {_STORES_TEXT} FROM ({CLEAN_STORES}) "
             f"UNION ALL SELECT false, {_STORES_TEXT} FROM ({CLEAN_STORES})")

@@ -11,9 +11,12 @@ Spark reads in parallel.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType
 
-CSV_OPTIONS = {"quote": '"', "escape": '"', "multiLine": "true", "mode": "PERMISSIVE"}
+from tillflow.functions.numbers import parse_float
+
+# An empty field is NULL and a quoted empty one is empty text; no value stands for NULL by its text.
+CSV_OPTIONS = {"quote": '"', "escape": '"', "multiLine": "true", "mode": "PERMISSIVE", "nullValue": "\0"}
 
 
 def read_csv_raw(spark: SparkSession, path: str) -> DataFrame:
@@ -33,12 +36,18 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType,
     cell that is not a valid value of its column's type becomes NULL and the
     rest of its row is kept.
     """
-    return (spark.read.options(**CSV_OPTIONS)
+    # Spark's own reader takes texts such as 5d or 0x1p3 for numbers.
+    numbers = (FloatType, DoubleType)
+    as_text = StructType([StructField(f.name, StringType() if isinstance(f.dataType, numbers) else f.dataType)
+                          for f in schema])
+    rows = (spark.read.options(**CSV_OPTIONS)
             .option("header", "true")
             .option("enforceSchema", "true")
             .option("dateFormat", date_format)
-            .schema(schema)
+            .schema(as_text)
             .csv(path))
+    return rows.select(*[parse_float(f.name, f.dataType).alias(f.name) if isinstance(f.dataType, numbers)
+                         else f.name for f in schema])
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

@@ -16,8 +16,8 @@ SAVE_MODES = ("overwrite", "append", "ignore", "error")
 FORMATS = ("parquet", "csv")
 
 # CSV as written here: RFC 4180 quoting, values written verbatim including
-# surrounding spaces, and NULL and empty text both as an empty field.
-CSV_WRITE_OPTIONS = {"quote": '"', "escape": '"', "emptyValue": "", "nullValue": "",
+# surrounding spaces, NULL as an empty field and empty text as a quoted one.
+CSV_WRITE_OPTIONS = {"quote": '"', "escape": '"', "emptyValue": '""', "nullValue": "",
                      "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
@@ -29,12 +29,15 @@ def write_table(
     mode: str = "overwrite",
     header: bool = True,
     replace_partitions_only: bool = False,
+    blank_empty_text: bool = False,
 ) -> None:
     """Write a table to ``path``.
 
     ``mode`` is one of overwrite (replace the whole target), append, ignore
     (leave an existing target as it is) or error (fail if the target
-    exists). ``format`` is parquet or csv; ``header`` applies to csv only.
+    exists). ``format`` is parquet or csv; ``header`` applies to csv only, as
+    does ``blank_empty_text``, which writes empty text like NULL for readers
+    that know no quoted empty field.
     With ``replace_partitions_only``, an overwrite of a partitioned target
     replaces just the partitions present in ``df`` and leaves the others.
     """
@@ -51,6 +54,7 @@ def write_table(
     if cols:
         writer = writer.partitionBy(*cols)
     if format == "csv":
-        writer.options(**CSV_WRITE_OPTIONS).option("header", str(bool(header)).lower()).csv(path)
+        options = CSV_WRITE_OPTIONS | ({"emptyValue": ""} if blank_empty_text else {})
+        writer.options(**options).option("header", str(bool(header)).lower()).csv(path)
     else:
         writer.parquet(path)
