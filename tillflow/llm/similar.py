@@ -1,12 +1,14 @@
 """Joining documents whose sets of word n-grams have a high Jaccard similarity.
 
 Documents are compared in tiles: small groups within a band of set sizes. Two
-steps find the tiles, and lose no pair:
-
-- Sets that differ in few members agree in most parts, however the members
-  are dealt to parts. A size band has more parts than members by which two
-  similar sets can differ, so at least one part is equal in both. Documents
-  that agree in a part, over any number of steps, form a tile.
+steps find the tiles:
+
+- Members are dealt to parts by a hash. A small set has more parts than
+  members by which a similar one can differ, so at least one part is equal in
+  both. A large set has fewer parts, but so many that all of them differ with
+  a chance of less than one in a million, for a pair that is only just
+  similar. Documents that agree in a part, over any number of steps, form a
+  tile.
 - A tile with too many n-grams for one task is cut into blocks.
 
 In a tile, each set has a bitmap with a bit for each hashed member. The bits
@@ -17,6 +19,7 @@ pass it are intersected exactly.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -33,6 +36,8 @@ from tillflow.operators.joins import join_dimension
 BAND_RATIO = 1.5
 # Parts beyond the fewest that are needed: a part that is empty in both sets says nothing.
 SPARE_PARTS = 4
+# Parts expected to stay equal in a just similar pair of large sets; none does with chance exp(-14).
+EQUAL_PARTS = 14
 BUCKET_KEYS = 1_000_000
 BITMAP_WORDS = 16
 TILE_GRAMS = 1_000_000
@@ -74,6 +79,16 @@ class Bands:
         # A set of the band and a similar one, of any size, differ in so many members at most.
         largest = self.edges[1:] - 1
         self.differ = largest * (100 - percent) // percent
+        self.parts = np.array([self._parts(int(d)) for d in self.differ])
+
+    @staticmethod
+    def _parts(differ: int) -> int:
+        low, high = 1, differ + 1 + SPARE_PARTS
+        while low < high:
+            middle = (low + high) // 2
+            enough = middle * math.exp(-differ / middle) >= EQUAL_PARTS
+            low, high = (low, middle) if enough else (middle + 1, high)
+        return low
 
     def of(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The band of each size, and the lowest band that a similar set can be in."""
@@ -94,7 +109,7 @@ def part_keys(members: np.ndarray, first: np.ndarray, bands: Bands) -> tuple[np.
     while (own - step >= lowest).any():
         band = own - step
         wanted = (band >= lowest) & (sizes > 0) & (bands.differ[np.maximum(band, 0)] > 0)
-        parts = np.where(wanted, bands.differ[np.maximum(band, 0)] + 1 + SPARE_PARTS, 0)
+        parts = np.where(wanted, bands.parts[np.maximum(band, 0)], 0)
         before = np.cumsum(parts) - parts
         member_set = np.repeat(np.arange(len(sizes)), sizes)
         used = wanted[member_set]
