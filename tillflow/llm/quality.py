@@ -6,10 +6,10 @@ with the other documents of its source: a line found in many of them, such
 as a menu or a licence note, says nothing about this one. Such lines are
 removed, and a document of which too little is left is rejected.
 
-Copies of a document count once in these line counts. Otherwise every line
-of a much copied document would look like a menu. For the count of a line, documents are
-copies when the smallest hash of their other lines agrees, which holds for
-most near copies too.
+Copies of a document count once in these line counts. Otherwise every line of
+a much copied document would look like a menu. For the count of a line,
+documents are copies when the smallest hash of their other lines agrees, which
+holds for most near copies too.
 """
 
 from __future__ import annotations
