@@ -8,6 +8,7 @@ import pytest
 
 from tests.oracle import assert_matches
 from tillflow.plans import checks
+from tillflow.session import work_folder
 from tillflow.plans import checks_sql as sql
 
 CASES = [
@@ -28,3 +29,11 @@ CASES = [
 def test_check_matches_sql(spark, data_dir, scale, query, expected):
     folder = os.path.join(data_dir, scale)
     assert_matches(query(spark, folder), folder, expected)
+
+
+def test_ingested_datasets_are_kept_for_later_steps(spark, data_dir):
+    folder, target = os.path.join(data_dir, "odd"), work_folder(spark, "ingest-test")
+    kept = {r["dataset"]: r["rows_kept"] for r in checks.ingest_datasets(spark, folder, target).collect()}
+    for name, spec in checks.specs(spark, folder).items():
+        stored = checks.ingested_dataset(spark, target, spec)
+        assert stored.columns == spec.column_names and stored.count() == kept[name]

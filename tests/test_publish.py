@@ -11,7 +11,10 @@ from tests.oracle import assert_matches, rows_of, sql_rows
 from tillflow.plans import publish, reports
 from tillflow.plans import reports_sql as sql
 from tillflow.session import work_folder
+from tillflow.sources.csv import read_csv_table
+from tillflow.sources.descriptor import PRODUCTS_SPEC, SALES_SPEC, STORES_SPEC
 from tillflow.sources.sinks import write_table
+from tillflow.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
@@ -135,3 +138,32 @@ def test_batch_job_rerun_leaves_the_same_outputs(spark, data_dir):
     assert before == after
     enriched = publish.read_enriched(spark, f"{base}/out/enriched_sales")
     assert enriched.count() == len(after["enriched_sales"])
+
+
+def test_publishing_again_replaces_the_target(spark, odd):
+    base = work_folder(spark, "publish-again")
+    for publisher in (publish.publish_transactions, publish.publish_monthly_quantity, publish.publish_revenue_csv,
+                      publish.publish_enriched_priced):
+        path = f"{base}/{publisher.__name__}"
+        assert publisher(spark, odd, path).count() == publisher(spark, odd, path).count() > 0
+
+
+def test_batch_job_reads_csv_and_keeps_one_sale_per_declared_key(spark):
+    # Made-up uploads: one sale sent twice with different quantities.
+    base = work_folder(spark, "csv-job")
+    tables = {
+        "pos_transactions": (["t1,s1,p1,3,2024-03-01,2.50", "t1,s1,p1,2,2024-03-01,2.50"], SALES_SPEC),
+        "products": (["p1,tea,Drinks"], PRODUCTS_SPEC), "stores": (["s1,North,Town"], STORES_SPEC)}
+    declared = []
+    for name, (lines, spec) in tables.items():
+        rows = spark.createDataFrame([tuple(x.split(",")) for x in lines], spec.column_names)
+        write_table(rows, f"{base}/in/{name}.csv", "csv")
+        write_table(rows, f"{base}/in/{name}.parquet")
+        declared += [(spec.name, name, i, c, t, str(i == 0)) for i, (c, t) in enumerate(spec.columns)]
+    descriptor = spark.createDataFrame(declared, "dataset string, source_table string, position int, "
+                                                 "column_name string, column_type string, is_unique string")
+    found = [publish.run_retail_job(spark, f"{base}/in", f"{base}/out-{kind}", f"{base}/stage-{kind}", read, descriptor)
+             for kind, read in (("csv", read_csv_table), ("parquet", read_table))]
+    for name in publish.OUTPUTS:
+        assert rows_of(found[0][name]) == rows_of(found[1][name])
+    assert [tuple(r) for r in found[0]["revenue"].collect()] == [("s1", "Drinks", 5.0)]

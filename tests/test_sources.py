@@ -102,3 +102,17 @@ def test_csv_keeps_empty_text_apart_from_null(spark):
     rows = [("a", ""), ("b", None), ("", "x")]
     write_table(spark.createDataFrame(rows, "k string, v string"), path, "csv")
     assert {tuple(r) for r in read_csv_raw(spark, path).collect()} == set(rows)
+
+
+def test_large_csv_file_is_split_unless_values_span_lines(spark):
+    path = work_folder(spark, "csv-split")
+    write_table(spark.range(20_000).selectExpr("cast(id as string) as id").coalesce(1), path, "csv")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for k in before:
+            spark.conf.set(k, "16k")
+        assert read_csv_raw(spark, path, multiline=False).rdd.getNumPartitions() > 1
+        assert read_csv_raw(spark, path, multiline=False).distinct().count() == 20_000
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)

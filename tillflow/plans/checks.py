@@ -13,10 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.operators import quality
-from tillflow.operators.cleaning import dedup_by_key, dedup_rows
+from tillflow.operators.cleaning import dedup_by_key
+from tillflow.session import work_folder
 from tillflow.sources.descriptor import DatasetSpec, declared_schemas, load_specs
+from tillflow.sources.sinks import write_table
 from tillflow.sources.tables import DESCRIPTOR_TABLE, PRODUCTS_TABLE, SALES_TABLE, STORES_TABLE, read_table
 
+# Column of a stored dataset that counts how often each distinct row was received.
+COPIES = "_copies"
+
 # The id columns checked for canonical UUID text, by table.
 ID_COLUMNS = {
     SALES_TABLE: ("transaction_id", "store_id", "product_id"),
@@ -48,31 +53,34 @@ def declared_dataset(spark: SparkSession, folder: str, spec: DatasetSpec) -> Dat
     return raw.select(*[F.col(c).cast("string").alias(c) for c in spec.column_names])
 
 
-def ingest(spark: SparkSession, folder: str) -> dict[str, tuple[DataFrame, DataFrame, DataFrame]]:
-    """Per dataset: declared rows as read, after exact deduplication and after the key steps.
+def ingest_datasets(spark: SparkSession, folder: str, target_dir: str | None = None) -> DataFrame:
+    """Store each declared dataset without repeats; report what each step removed.
 
-    For each unique key in position order, one row per key value is kept,
-    NULL being one value; the survivor is the first row ordered by the
-    other declared columns in position order, NULLs last.
+    Identical rows are kept once. Then, for each unique key in position
+    order, one row per key value is kept, NULL being one value; the survivor
+    is the first row ordered by the other declared columns in position order,
+    NULLs last. :func:`ingested_dataset` reads a stored dataset from
+    ``target_dir``, by default a new work folder. Each source is read once:
+    the counts come from the stored rows.
     """
-    out = {}
-    for name, spec in specs(spark, folder).items():
-        raw = declared_dataset(spark, folder, spec)
-        distinct = dedup_rows(raw)
-        kept = distinct
-        for key in spec.unique_keys:
-            kept = dedup_by_key(kept, key, order=[c for c in spec.column_names if c != key])
-        out[name] = (raw, distinct, kept)
-    return out
-
-
-def ingest_datasets(spark: SparkSession, folder: str) -> DataFrame:
-    """What loading each declared dataset removed: exact repeats and repeated keys."""
+    base = target_dir or work_folder(spark, "ingested")
     parts = []
-    for name, (raw, distinct, kept) in ingest(spark, folder).items():
-        for metric, df in (("read", raw), ("distinct", distinct), ("kept", kept)):
-            parts.append(df.agg(F.count(F.lit(1)).alias("n"))
-                         .select(F.lit(name).alias("dataset"), F.lit(metric).alias("metric"), "n"))
+    for name, spec in specs(spark, folder).items():
+        path = f"{base}/{name}"
+        distinct_path = f"{base}/_distinct/{name}" if spec.unique_keys else path
+        copies = (declared_dataset(spark, folder, spec).groupBy(*spec.column_names)
+                  .agg(F.count(F.lit(1)).alias(COPIES)))
+        write_table(copies, distinct_path)
+        distinct = spark.read.parquet(distinct_path)
+        if spec.unique_keys:
+            kept = distinct.select(*spec.column_names)
+            for key in spec.unique_keys:
+                kept = dedup_by_key(kept, key)
+            write_table(kept, path)
+        rows = F.count(F.lit(1))
+        for metric, df, n in (("read", distinct, F.coalesce(F.sum(COPIES), F.lit(0))), ("distinct", distinct, rows),
+                              ("kept", spark.read.parquet(path), rows)):
+            parts.append(df.agg(n.alias("n")).select(F.lit(name).alias("dataset"), F.lit(metric).alias("metric"), "n"))
     counts = _union(parts).groupBy("dataset").agg(
         *[F.sum(F.when(F.col("metric") == m, F.col("n"))).cast("bigint").alias(m)
           for m in ("read", "distinct", "kept")])
@@ -85,6 +93,11 @@ def ingest_datasets(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def ingested_dataset(spark: SparkSession, target_dir: str, spec: DatasetSpec) -> DataFrame:
+    """The declared columns of a dataset that :func:`ingest_datasets` stored."""
+    return spark.read.parquet(f"{target_dir}/{spec.name}").select(*spec.column_names)
+
+
 def declared_schemas_query(spark: SparkSession, folder: str) -> DataFrame:
     """One declared schema per dataset: column names, type names and unique keys."""
     return declared_schemas(descriptor(spark, folder))

@@ -1,14 +1,15 @@
 """Publishing the retail datasets, and the whole nightly batch job.
 
 Outputs are written whole (overwrite), so rerunning a stopped job leaves
-the same outputs. The job writes the cleaned dimensions and the sales
-matched to products once to a staging folder and builds every output from
+the same outputs. The job writes the cleaned dimensions and sales once to a
+staging folder and builds every output from
 those files: the deduplicating shuffle runs once, not once per output, and
 losing an executor later costs a re-read rather than a recomputation.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -109,23 +110,30 @@ def publish_enriched_partitioned(spark: SparkSession, folder: str, path: str | N
     return read_enriched(spark, path)
 
 
-def publish_monthly_quantity(spark: SparkSession, folder: str) -> DataFrame:
+def publish_transactions(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Publish the cleaned, typed sales that the reports start from, and read them back."""
+    path = path or work_folder(spark, "clean-transactions")
+    write_table(reports.clean_transactions(spark, folder), path)
+    return spark.read.parquet(path)
+
+
+def publish_monthly_quantity(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Publish monthly quantities per category as Parquet and read them back."""
-    path = work_folder(spark, "monthly-quantity")
+    path = path or work_folder(spark, "monthly-quantity")
     write_table(reports.monthly_quantity_by_category(spark, folder), path)
     return spark.read.schema(MONTHLY_SCHEMA).parquet(path)
 
 
-def publish_revenue_csv(spark: SparkSession, folder: str) -> DataFrame:
+def publish_revenue_csv(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Publish revenue per store and category as CSV with a header and read it back."""
-    path = work_folder(spark, "revenue-csv")
+    path = path or work_folder(spark, "revenue-csv")
     write_table(reports.revenue_by_store_category(spark, folder), path, "csv", header=True)
     return read_revenue_csv(spark, path)
 
 
-def publish_enriched_priced(spark: SparkSession, folder: str) -> DataFrame:
+def publish_enriched_priced(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Publish enriched sales with their price band as Parquet and read them back."""
-    path = work_folder(spark, "enriched-priced")
+    path = path or work_folder(spark, "enriched-priced")
     write_table(reports.enriched_sales_priced(spark, folder), path)
     return spark.read.parquet(path)
 
@@ -171,21 +179,25 @@ def sink_save_modes(spark: SparkSession, folder: str) -> DataFrame:
 OUTPUTS = ("enriched_sales", "monthly_quantity", "revenue", "enriched_sales_priced")
 
 
-def run_retail_job(spark: SparkSession, folder: str, out_dir: str, stage_dir: str) -> dict[str, DataFrame]:
+def run_retail_job(spark: SparkSession, folder: str, out_dir: str, stage_dir: str,
+                   read: Callable[[SparkSession, str, str], DataFrame] = read_table,
+                   descriptor: DataFrame | None = None) -> dict[str, DataFrame]:
     """Turn the raw tables in ``folder`` into the four published datasets under ``out_dir``.
 
-    Declared columns, types and unique keys come from the descriptor. The
-    cleaned dimensions, the sales matched to products and the enriched sales
-    are first written to ``stage_dir``; every output is built from those
-    files. Returns, per output, the rows written to it, read from the
-    unpartitioned copies rather than by listing the partitioned folder. Any
-    error stops the run and propagates.
+    ``read`` reads a named table of the folder: Parquet by default, or header
+    CSV exports with :func:`tillflow.sources.csv.read_csv_table`. Declared
+    columns, types and unique keys come from ``descriptor``, by default the
+    folder's descriptor table. The cleaned dimensions and sales are first
+    written to ``stage_dir``; every output is built from those files, and the
+    partitioned dataset from the one with price bands. Returns, per output,
+    the rows written to it, read from the unpartitioned copies rather than by
+    listing the partitioned folder. Any error stops the run and propagates.
     """
-    found = load_specs(read_table(spark, folder, DESCRIPTOR_TABLE))
+    found = load_specs(read_table(spark, folder, DESCRIPTOR_TABLE) if descriptor is None else descriptor)
     sales_spec, products_spec, stores_spec = (found["SalesTransactions"], found["Products"], found["Stores"])
-    sales = retail.clean_sales(read_table(spark, folder, sales_spec.source_table), sales_spec)
-    products = retail.clean_dimension(read_table(spark, folder, products_spec.source_table), products_spec)
-    stores = retail.clean_dimension(read_table(spark, folder, stores_spec.source_table), stores_spec)
+    sales = retail.clean_sales(read(spark, folder, sales_spec.source_table), sales_spec)
+    products = retail.clean_dimension(read(spark, folder, products_spec.source_table), products_spec)
+    stores = retail.clean_dimension(read(spark, folder, stores_spec.source_table), stores_spec)
 
     def staged(df: DataFrame, name: str) -> DataFrame:
         write_table(df, f"{stage_dir}/{name}")
@@ -193,19 +205,20 @@ def run_retail_job(spark: SparkSession, folder: str, out_dir: str, stage_dir: st
 
     products = staged(products, "products")
     stores = staged(stores, "stores")
-    matched = staged(retail.sales_with_products(sales, products), "sales_with_products")
-    enriched = staged(retail.enriched_sales(matched, stores), "enriched_sales")
+    matched = retail.sales_with_products(staged(sales, "sales"), products)
 
     paths = {name: f"{out_dir}/{name}" for name in OUTPUTS}
-    write_enriched(enriched, paths["enriched_sales"])
+    write_table(retail.with_price_band(retail.enriched_sales(matched, stores), on_invalid="null"),
+                paths["enriched_sales_priced"])
+    priced = spark.read.parquet(paths["enriched_sales_priced"])
+    write_enriched(priced, paths["enriched_sales"])
     write_table(retail.monthly_quantity_by_category(matched), paths["monthly_quantity"])
     write_table(retail.revenue_by_store_category(matched), paths["revenue"], "csv", header=True)
-    write_table(retail.with_price_band(enriched, on_invalid="null"), paths["enriched_sales_priced"])
     return {
-        "enriched_sales": enriched,
+        "enriched_sales": priced.drop("price_category"),
         "monthly_quantity": spark.read.parquet(paths["monthly_quantity"]),
         "revenue": read_revenue_csv(spark, paths["revenue"]),
-        "enriched_sales_priced": spark.read.parquet(paths["enriched_sales_priced"]),
+        "enriched_sales_priced": priced,
     }
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FloatType
 
 from tillflow.functions.labels import calendar_parts, price_band
-from tillflow.operators.cleaning import dedup_by_key, dedup_rows, enforce_schema
+from tillflow.operators.cleaning import dedup_by_key, dedup_dataset, dedup_rows, enforce_schema
 from tillflow.operators.joins import join_dimension
 from tillflow.sources.descriptor import MONEY_TYPES, PRODUCTS_SPEC, SALES_SPEC, STORES_SPEC, DatasetSpec
 
@@ -34,11 +34,12 @@ def clean_sales(raw: DataFrame, spec: DatasetSpec = SALES_SPEC,
                 types: dict[str, DataType] | None = None) -> DataFrame:
     """Typed sales: declared columns, identical raw rows kept once, then typed.
 
-    Deduplication compares the raw text, so one sale whose date was spelt
-    two ways stays as two rows. Dates are parsed from their mixed spellings;
+    Where the spec declares unique keys, one row per key value is kept too.
+    Deduplication compares the raw text, so without a key one sale whose date
+    was spelt two ways stays as two rows. Dates are parsed from their mixed spellings;
     quantity and price become exact decimals unless ``types`` says otherwise.
     """
-    declared = dedup_rows(raw.select(*spec.column_names))
+    declared = dedup_dataset(raw.select(*spec.column_names), spec.unique_keys)
     return enforce_schema(declared, spec.schema(MONEY_TYPES if types is None else types))
 
 
