@@ -37,6 +37,19 @@ def test_wrapper_has_optional_and_repeated_groups():
     assert main_text("<main><p>x</p></main>", "(?:<nope>)+") == "x"
 
 
+def test_wrapper_that_ends_outside_an_article_is_not_used():
+    # Hosts with several kinds of article elements get wrappers in which every part is optional.
+    wrapper = "(?:<nav>)?(?:</nav>)?(?:<article>)?(?:<article\\.post>)?"
+    assert main_text("", wrapper) == ""
+    assert main_text("<nav></nav><p>a</p><p>b</p>", wrapper) == "a b"
+    assert main_text("<nav></nav><p>a</p><article class='post'>b</article>", wrapper) == "b"
+
+
+def test_long_menu_without_an_article_is_matched_at_once():
+    menu = "<li>x</li>" * 400
+    assert main_text(f"<ul>{menu}</ul>", "<ul>(?:(?:<li>#</li>)+(?:<b>)?)+</ul><article>") == "x " * 399 + "x"
+
+
 def test_neighbours(spark):
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((20, 16))

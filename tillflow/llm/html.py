@@ -21,6 +21,7 @@ from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
 from html import unescape
+from itertools import accumulate
 
 import pandas as pd
 import pyarrow as pa
@@ -195,14 +196,14 @@ def main_text(html: str, wrapper: str | None) -> str:
     """
     page = tokens(html)
     start = None
-    if wrapper:
+    begins = {i for i, (kind, tag, names) in enumerate(page) if kind == "<" and MAIN_NAMES & (names | {tag})}
+    # Trying a wrapper on a page without any article would take it through all its optional groups in vain.
+    if wrapper and begins:
         written = _written(page)
-        ends, at = [], 0
-        for item in written:
-            at += len(item)
-            ends.append(at)
+        ends = list(accumulate(map(len, written)))
         if fits := _compiled(wrapper).match("".join(written)):
-            start = bisect_left(ends, fits.end())
+            at = bisect_left(ends, fits.end())
+            start = at if at in begins else None
     if start is None:
         start = _article(page)
     i, stop = (0, len(page)) if start is None else (start + 1, _end(page, start))
