@@ -6,10 +6,12 @@ import os
 import uuid
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.samples import ODD, SCHEMA, corpus, words
+from tillflow.llm.components import stars
 from tillflow.llm.encoding import decode, encode
 from tillflow.llm.mixing import mix_sources, timetable, whole_parts
 from tillflow.llm.passages import remove_repeats
@@ -181,3 +183,18 @@ def test_empty_tables(nothing, work):
                    remove_repeats(nothing, work()), mix_sources(nothing), shuffle_to_shards(nothing, work(), 3),
                    count_tokens(nothing, path), encode(nothing, path)):
         assert result.count() == 0
+
+
+def test_stars_join_what_the_links_join():
+    rng = np.random.default_rng(2)
+    for n, links in ((1, 0), (10, 4), (300, 150), (300, 900)):
+        a, b = rng.integers(0, n, (2, links)) * 7
+        smallest = {int(i): int(i) for i in (*a, *b)}
+        for _ in range(len(smallest)):
+            for x, y in zip(a.tolist(), b.tolist()):
+                smallest[x] = smallest[y] = min(smallest[x], smallest[y])
+        heads, members = stars(a, b)
+        assert dict(zip(members.tolist(), heads.tolist())) == {i: low for i, low in smallest.items() if i != low}
+        assert len(set(members.tolist())) == len(members)
+    chain = np.arange(5000)
+    assert not stars(chain[:-1], chain[1:])[0].any()

@@ -2,10 +2,33 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The fewest links that join what the links ``a`` to ``b`` join.
+
+    Each goes from the smallest id of a component to another one of it. Tasks
+    use this on the links they hold, so that a large group leaves them with
+    one link per member instead of one per pair found.
+    """
+    ids, at = np.unique(np.concatenate([a, b]), return_inverse=True)
+    left, right = np.split(at, 2)
+    root = np.arange(len(ids))
+    while (root[left] != root[right]).any():
+        low = np.minimum(root[left], root[right])
+        lower = root.copy()
+        np.minimum.at(lower, root[left], low)
+        np.minimum.at(lower, root[right], low)
+        while (lower[lower] != lower).any():
+            lower = lower[lower]
+        root = lower[root]
+    linked = root != np.arange(len(ids))
+    return ids[root[linked]], ids[linked]
+
+
 def components(links: DataFrame, work_dir: str) -> DataFrame:
     """The smallest id that can be reached from every linked id: ``id`` and ``component``.
 

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm import words as W
-from tillflow.llm.components import components
+from tillflow.llm.components import components, stars
 from tillflow.llm.packing import pack, unpack
 from tillflow.operators.joins import join_dimension
 
@@ -151,20 +151,14 @@ def _stars(key: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     return order, first, doc[order][np.maximum.accumulate(np.where(first, np.arange(len(key)), 0))]
 
 
-def _links(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    both = np.stack([a, b], 1)[a != b]
-    return np.unique(both, axis=0) if len(both) else both
-
-
 def _scatter(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     # Links within a batch, and the first document of every key for the bucket of the key.
     for batch in batches:
         key = batch["keys"].flatten().to_numpy().view(np.uint64)
         doc = np.repeat(batch["doc_id"].to_numpy(), batch["keys"].value_lengths().to_numpy())
         order, first, head = _stars(key, doc)
-        links = _links(head[~first], doc[order][~first])
-        rows = [(int(batch["doc_id"][0].as_py() % buckets), len(links), pack(links[:, 0], links[:, 1]), None)
-                ] if len(links) else []
+        a, b = stars(head[~first], doc[order][~first])
+        rows = [(int(batch["doc_id"][0].as_py() % buckets), len(a), pack(a, b), None)] if len(a) else []
         sent = order[first]
         bucket = (key[sent] >> np.uint64(32)) % np.uint64(buckets)
         sent = sent[np.argsort(bucket, kind="stable")]
@@ -178,18 +172,18 @@ def _scatter(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Rec
 
 
 def _gather(bucket: pa.Table, buckets: int) -> pa.Table:
-    # The links of one bucket, packed for each part of the documents: most pairs come from many buckets.
-    links, keys, docs = [np.zeros((0, 2), np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    # The links of one bucket, packed for each part of the documents: most come from many buckets.
+    links, keys, docs = [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for size, packed, key in zip(*(bucket[c].to_pylist() for c in ("size", "docs", "keys"))):
         if key is None:
-            links.append(np.stack(unpack(packed, size, np.int64, np.int64), 1))
+            links.append(unpack(packed, size, np.int64, np.int64))
         else:
             docs += unpack(packed, size, np.int64)
             keys.append(np.frombuffer(key, np.uint64))
     doc = np.concatenate(docs)
     order, first, head = _stars(np.concatenate(keys), doc)
-    links.append(_links(head[~first], doc[order][~first]))
-    a, b = np.unique(np.concatenate(links), axis=0).T
+    links.append((head[~first], doc[order][~first]))
+    a, b = stars(*(np.concatenate(x) for x in zip(*links)))
     part = a % buckets
     groups = [(p, np.flatnonzero(part == p)) for p in np.unique(part)]
     return pa.table({"part": pa.array([p for p, _ in groups], pa.int32()),
@@ -197,10 +191,11 @@ def _gather(bucket: pa.Table, buckets: int) -> pa.Table:
                      "links": pa.array([pack(a[g], b[g]) for _, g in groups], pa.binary())})
 
 
-def _distinct(part: pa.Table) -> pa.Table:
-    links = [np.stack(unpack(packed, size, np.int64, np.int64), 1) for packed, size in zip(
+def _join(part: pa.Table) -> pa.Table:
+    # What is left of the links of one part of the documents, from all buckets.
+    links = [unpack(packed, size, np.int64, np.int64) for packed, size in zip(
         part["links"].to_pylist(), part["size"].to_pylist())]
-    a, b = np.unique(np.concatenate(links), axis=0).T
+    a, b = stars(*(np.concatenate(x) for x in zip(*links)))
     return pa.table({"a": a, "b": b})
 
 
@@ -274,7 +269,7 @@ def similar_documents(docs: DataFrame, work_dir: str, grams: int = 5, percent: i
     near = (sets.select("doc_id", "keys").mapInArrow(
         partial(_scatter, buckets=buckets), "bucket int, size int, docs binary, keys binary")
         .groupBy("bucket").applyInArrow(lambda bucket: _gather(bucket, buckets), "part int, size int, links binary")
-        .groupBy("part").applyInArrow(_distinct, "a long, b long"))
+        .groupBy("part").applyInArrow(_join, "a long, b long"))
     tiles = components(near, f"{work_dir}/near").toDF("doc_id", "tile").join(equal.select("doc_id", "size"), "doc_id")
     sums = tiles.groupBy("tile").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("grams")).where("n > 1")
     blocks = F.ceil(F.col("grams") / TILE_GRAMS).cast("int")
