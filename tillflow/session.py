@@ -16,6 +16,8 @@ from pyspark.sql import SparkSession
 # - adaptive execution sizes shuffles at run time: start with many partitions and let it
 #   merge them towards 256 MB each, and split skewed join partitions;
 # - scans read 256 MB splits, so a day of uploads does not become millions of tiny tasks;
+# - streaming state is split into as many parts as there are shuffle partitions when a job first
+#   starts, and keeps that number, so it has to suit the size the state will grow to;
 # - UTC session time, so calendar days and months mean the same on every machine;
 # - a RocksDB state store with changelog checkpoints for streaming deduplication, whose
 #   state (one digest per distinct line) does not fit in executor memory.
@@ -26,6 +28,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "2048",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
