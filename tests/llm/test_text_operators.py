@@ -71,6 +71,13 @@ def test_common_lines_are_removed_and_depleted_documents_rejected(spark, work):
     assert kept[100] == copied
 
 
+def test_documents_that_share_many_lines_count_one_by_one(spark, work):
+    menu = "\n".join(f"menu entry {chr(97 + k) * 3}" for k in range(12))
+    rows = [(i, f"{menu}\nown {chr(97 + i) * 4} line", "a", None) for i in range(20)]
+    assert {r["lost_words"] for r in judge(spark.createDataFrame(rows, SCHEMA), work()).collect()} == {36}
+    assert clean(spark.createDataFrame(rows, SCHEMA), work()).count() == 0
+
+
 @pytest.mark.parametrize("grams,percent", [(3, 90), (5, 80), (1, 60)])
 def test_similar_documents(docs, work, grams, percent):
     sets = {}

@@ -7,9 +7,9 @@ as a menu or a licence note, says nothing about this one. Such lines are
 removed, and a document of which too little is left is rejected.
 
 Copies of a document count once in these line counts. Otherwise every line of
-a much copied document would look like a menu. For the count of a line,
-documents are copies when the smallest hash of their other lines agrees, which
-holds for most near copies too.
+a much copied document would look like a menu. Only documents with the same
+text are copies: those that share a menu of several lines and have little else
+are alike as well, and each of them has to count.
 """
 
 from __future__ import annotations
@@ -124,13 +124,14 @@ def text_profiles(docs: DataFrame) -> DataFrame:
 
 
 def common_lines(profiles: DataFrame, share: float = COMMON_SHARE, documents: int = COMMON_DOCUMENTS) -> DataFrame:
-    """For every row that has common lines: ``row``, their numbers ``lost_lines`` and their ``lost_words``."""
-    smallest = F.slice(F.array_sort(F.array_distinct("line_key")), 1, 2)
-    lines = (profiles.select("row", "source", smallest.alias("smallest"), F.inline(F.arrays_zip(*_LINES)))
-             .withColumn("kind", F.coalesce(F.array_min(F.array_remove("smallest", F.col("line_key"))), "line_key"))
+    """For every row that has common lines: ``row``, their numbers ``lost_lines`` and their ``lost_words``.
+
+    Rows with the same ``_text`` are copies and count once.
+    """
+    lines = (profiles.select("row", "source", "_text", F.inline(F.arrays_zip(*_LINES)))
              .withColumn("line", F.xxhash64("source", "line_key")))
     sizes = profiles.groupBy("source").agg(F.count(F.lit(1)).alias("total"))
-    common = (lines.groupBy("source", "line", "kind").agg(F.lit(1).alias("one"))
+    common = (lines.groupBy("source", "line", "_text").agg(F.lit(1).alias("one"))
               .groupBy("source", "line").agg(F.count(F.lit(1)).alias("n"))
               .where(F.col("n") >= documents)
               .join(sizes, "source").where(F.col("n") > share * F.col("total")).select("line"))
@@ -149,13 +150,14 @@ def judge(docs: DataFrame, work_dir: str, min_left: float = MIN_LEFT) -> DataFra
     or empty text fails. A NULL source is a source like any other.
     ``work_dir`` is a new folder for the text profiles.
     """
-    others = [c for c in docs.columns if c not in ("source", "text", "row")]
-    text_profiles(docs.select(*others, F.xxhash64("source").alias("source"), "text")).withColumn(
+    others = [c for c in docs.columns if c not in ("source", "text", "row", "_text")]
+    hashed = F.xxhash64("source").alias("source"), F.xxhash64("text").alias("_text")
+    text_profiles(docs.select(*others, *hashed, "text")).withColumn(
         "row", F.monotonically_increasing_id()).write.parquet(work_dir)
     profiles = docs.sparkSession.read.parquet(work_dir)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     left = F.col("n_words") - F.col("lost_words")
-    return (profiles.drop(*_LINES, "source").join(common_lines(profiles), "row", "left").drop("row")
+    return (profiles.drop(*_LINES, "source", "_text").join(common_lines(profiles), "row", "left").drop("row")
             .withColumn("lost_words", F.coalesce("lost_words", F.lit(0)))
             .withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (left >= min_left * F.col("n_words"))))
