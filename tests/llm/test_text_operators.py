@@ -78,6 +78,13 @@ def test_documents_that_share_many_lines_count_one_by_one(spark, work):
     assert clean(spark.createDataFrame(rows, SCHEMA), work()).count() == 0
 
 
+def test_lines_without_letters_are_common_only_when_equal(spark, work):
+    numbers = [" ".join(str(100 * i + k) for k in range(12)) for i in range(20)]
+    rows = [(i, f"{line}\n--- 1 ---", "a", None) for i, line in enumerate(numbers)]
+    kept = {r["doc_id"]: r["text"] for r in clean(spark.createDataFrame(rows, SCHEMA), work()).collect()}
+    assert kept == dict(enumerate(numbers))
+
+
 @pytest.mark.parametrize("grams,percent", [(3, 90), (5, 80), (1, 60)])
 def test_similar_documents(docs, work, grams, percent):
     sets = {}

@@ -75,11 +75,11 @@ def _counts(chunk: W.Chunk, words: W.Spans, lines: W.Spans, with_word: np.ndarra
 
 
 def _line_keys(chunk: W.Chunk, lines: W.Spans) -> np.ndarray:
-    # The hash of what is compared of each line; lines without a letter share a key.
+    # The hash of what is compared of each line; a line without a letter is compared as it stands.
     compared = _COMPARED[chunk.data]
     left = np.concatenate([[0], np.cumsum(compared)])
     starts, ends = left[lines.starts], left[lines.ends]
-    keys = np.zeros(len(starts), np.uint64)
+    keys = W.hashes(chunk, lines)
     some = ends > starts
     letters = W.Chunk(0, 0, _LETTER[chunk.data[compared]], chunk.offsets)
     keys[some] = W.hashes(letters, W.Spans(starts[some], ends[some], lines.first))
@@ -108,7 +108,7 @@ def text_profiles(docs: DataFrame) -> DataFrame:
     earlier line; ``n_repeat_words``, words in windows of five that occur
     twice or more in the text. Three lists have an entry for every line with
     a word: its number from 0 on, its words, and a key that it shares with
-    lines of the same letters. A NULL text counts as empty.
+    lines of the same letters, or without letters with equal lines. A NULL text counts as empty.
     """
     rest = [f for f in docs.schema.fields if f.name not in ("text", *_COUNTS, *_LINES)]
     names = [f.name for f in rest]
