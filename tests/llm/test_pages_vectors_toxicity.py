@@ -50,6 +50,15 @@ def test_long_menu_without_an_article_is_matched_at_once():
     assert main_text(f"<ul>{menu}</ul>", "<ul>(?:(?:<li>#</li>)+(?:<b>)?)+</ul><article>") == "x " * 399 + "x"
 
 
+def test_layout_around_an_article_is_not_an_aside():
+    for opened, closed in (("<div class='content-sidebar-wrap'>", "</div>"), ("<div class='site has-sidebar'>", "</div>"),
+                           ("<form id='page'>", "</form>"), ("<div class='sidebar'>", "</div>")):
+        for tag in ("article", "main"):
+            page = f"{opened}<nav>menu</nav><{tag}><p>text</p><div class='ad'>buy</div></{tag}>{closed}"
+            assert main_text(page, None) == "text"
+    assert main_text("<article>text</article><div class='related'><article>other</article></div>", None) == "text"
+
+
 def test_neighbours(spark):
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((20, 16))

@@ -47,18 +47,24 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements that hold no article text, and names that mark others as such.
 ASIDE = frozenset("nav aside footer form button select dialog menu head".split())
-ASIDE_NAMES = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "disqus footer form menu nav navbar navigation newsletter notice notices popup promo promoted promotion "
-    "related search share sharing sidebar social sponsor sponsored subscribe".split())
+COMMENT_NAMES = frozenset("comment comments comment-body comment-content comment-list comments-area commentlist "
+                          "disqus disqus_thread".split())
+ASIDE_NAMES = COMMENT_NAMES | frozenset(
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs consent cookie cookies cookie-banner "
+    "cookie-consent cookie-notice footer form main-menu main-nav menu nav navbar navigation newsletter "
+    "newsletter-signup notice notices page-footer popup promo promoted promotion related related-articles "
+    "related-posts search search-form share share-buttons sharing sidebar site-footer site-nav social social-links "
+    "social-share sponsor sponsored subscribe".split())
 MAIN_NAMES = frozenset(("article", "main"))
+# Elements that can be an article by name only.
+CONTAINERS = frozenset("div section td".split())
 
 
 def tokens(html: str) -> list[tuple[str, str, frozenset[str]]]:
     """Tags and texts of a page: (kind, tag or text, names), with kind ``<``, ``/`` or ``#``.
 
-    The names are the words of the attributes class, id and role. Comments,
-    scripts, styles and the like are left out.
+    The names are the whole names in the attributes class, id and role.
+    Comments, scripts, styles and the like are left out.
     """
     found = []
     for m in _TOKEN.finditer(html):
@@ -69,15 +75,11 @@ def tokens(html: str) -> list[tuple[str, str, frozenset[str]]]:
                 found.append(("#", m["text"], frozenset()))
         elif m["tag"]:
             names = frozenset() if m["close"] else frozenset(
-                word for values in _NAMES.findall(m["rest"]) for word in re.split(r"[\s_-]+", "".join(values).lower()))
+                name for values in _NAMES.findall(m["rest"]) for name in "".join(values).lower().split())
             found.append(("/" if m["close"] else "<", m["tag"].lower(), names))
     return found
 
 
-def _is_aside(tag: str, names: frozenset[str]) -> bool:
-    return tag in ASIDE or bool(names & ASIDE_NAMES)
-
-
 def _end(page: list, start: int) -> int:
     # Index after the element that begins at ``start``; without its end tag it runs to the end of the page.
     tag, depth = page[start][1], 0
@@ -91,22 +93,50 @@ def _end(page: list, start: int) -> int:
     return len(page)
 
 
-def _article(page: list) -> int | None:
-    # Where the article begins: the first article element outside asides, or else the first main element.
-    first = {}
-    i = 0
+def _is_article(tag: str, names: frozenset[str]) -> bool:
+    return tag == "article" and not names & COMMENT_NAMES
+
+
+def _aside_end(page: list, start: int, keep_articles: bool = False) -> int | None:
+    # Index after the aside that begins at ``start``; None for other elements. What holds the main element, and a
+    # form around an article, are the layout of a page. With ``keep_articles``, so is all that is an aside by name only.
+    _, tag, names = page[start]
+    if tag in ("body", "main") or tag not in ASIDE and not names & ASIDE_NAMES:
+        return None
+    end = _end(page, start)
+    held = [(value, n) for kind, value, n in page[start:end] if kind == "<" and value in MAIN_NAMES]
+    layout = tag == "form" or keep_articles and tag not in ASIDE and not names & COMMENT_NAMES
+    if any(value == "main" or layout and _is_article(value, n) for value, n in held):
+        return None
+    return end
+
+
+def _articles(page: list) -> list[int]:
+    # Where the articles outside asides begin, and main elements without one; if there are none, containers so named.
+    found: dict[str, list[int]] = {"article": [], "main": [], "named": []}
+    i = named_to = 0
     while i < len(page):
         kind, tag, names = page[i]
-        if kind == "<" and _is_aside(tag, names) and tag != "body":
-            i = _end(page, i)
-            continue
         if kind == "<":
-            for name in MAIN_NAMES & (names | {tag}):
-                first.setdefault(name, i)
-        if "article" in first:
-            return first["article"]
+            if end := _aside_end(page, i):
+                i = end
+                continue
+            if tag == "article":
+                found["article"].append(i)
+                i = _end(page, i)
+                continue
+            if tag == "main":
+                found["main"].append(i)
+            elif i >= named_to and tag in CONTAINERS and names & MAIN_NAMES:
+                found["named"].append(i)
+                named_to = _end(page, i)
         i += 1
-    return first.get("main")
+    alone, to = [], 0
+    for i in found["main"]:
+        if i >= to and not any(i < x < _end(page, i) for x in found["article"]):
+            alone.append(i)
+            to = _end(page, i)
+    return (sorted(found["article"] + alone) or found["named"])[:1]
 
 
 def _written(page: list, stop: int | None = None) -> list[str]:
@@ -115,10 +145,10 @@ def _written(page: list, stop: int | None = None) -> list[str]:
 
 
 def lead(html: str) -> str | None:
-    """The tags of a page up to and with the start of its article; None without an article."""
+    """The tags of a page up to and with the start of its first article; None without an article."""
     page = tokens(html)
-    at = _article(page)
-    return None if at is None else " ".join(_written(page, at + 1))
+    found = _articles(page)
+    return " ".join(_written(page, found[0] + 1)) if found else None
 
 
 def fold(items: list[str]) -> list[str]:
@@ -188,37 +218,42 @@ _compiled = lru_cache(maxsize=4096)(re.compile)
 
 
 def main_text(html: str, wrapper: str | None) -> str:
-    """The article text of a page: its blocks in order, joined by one space.
+    """The text of a page's articles: their blocks in order, joined by one space.
 
-    The wrapper tells where the article begins. A page that it does not fit
-    is searched for an article element, and without one all of the page
+    The wrapper tells where the first article begins. Further articles beside
+    it count too, but for comments. A page that the wrapper does not fit is
+    searched for article and main elements, and without one all of the page
     counts, but for menus, forms and other asides.
     """
     page = tokens(html)
-    start = None
-    begins = {i for i, (kind, tag, names) in enumerate(page) if kind == "<" and MAIN_NAMES & (names | {tag})}
+    starts = _articles(page)
+    begins = {i for i, (kind, tag, names) in enumerate(page)
+              if kind == "<" and (tag in MAIN_NAMES or tag in CONTAINERS and names & MAIN_NAMES)}
     # Trying a wrapper on a page without any article would take it through all its optional groups in vain.
     if wrapper and begins:
         written = _written(page)
         ends = list(accumulate(map(len, written)))
         if fits := _compiled(wrapper).match("".join(written)):
             at = bisect_left(ends, fits.end())
-            start = at if at in begins else None
-    if start is None:
-        start = _article(page)
-    i, stop = (0, len(page)) if start is None else (start + 1, _end(page, start))
+            if at in begins and not any(i <= at < _end(page, i) or at < i < _end(page, at) for i in starts):
+                starts = sorted([*starts, at])
     blocks = [""]
-    while i < stop:
-        kind, value, names = page[i]
-        if kind == "#":
-            blocks[-1] += value
-        elif kind == "<" and (_is_aside(value, names) or start is None and value == "header"):
-            blocks.append("")
-            i = _end(page, i)
-            continue
-        elif value not in INLINE:
-            blocks.append("")
-        i += 1
+    for start in starts or [None]:
+        i, stop = (0, len(page)) if start is None else (start + 1, _end(page, start))
+        in_article = start is not None and page[start][1] == "article"
+        blocks.append("")
+        while i < stop:
+            kind, value, names = page[i]
+            if kind == "#":
+                blocks[-1] += value
+            elif kind == "<" and (end := _aside_end(page, i, not in_article)
+                                  or (start is None and value == "header" and _end(page, i))):
+                blocks.append("")
+                i = end
+                continue
+            elif value not in INLINE:
+                blocks.append("")
+            i += 1
     return " ".join(" ".join(unescape(b).split()) for b in blocks if b and not b.isspace())
 
 
