@@ -59,6 +59,16 @@ def test_layout_around_an_article_is_not_an_aside():
     assert main_text("<article>text</article><div class='related'><article>other</article></div>", None) == "text"
 
 
+def test_all_articles_and_no_single_words_of_names():
+    parts = "<h1 class='article-title'>Head</h1><div class='article-body'>body</div>"
+    assert main_text(parts, None) == "Head body"
+    link = "<a class='article-link article'>link</a>"
+    assert main_text(f"{link}<article>{parts}</article>", None) == "Head body"
+    several = f"<main>{link}<article>one</article><article>two</article><article class='comment'>me</article></main>"
+    assert main_text(several, None) == main_text(several, "<main>.*?<article>") == "one two"
+    assert main_text(f"{link}<div class='article'>one</div><div class='article'>two</div>", None) == "one two"
+
+
 def test_neighbours(spark):
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((20, 16))

@@ -136,7 +136,7 @@ def _articles(page: list) -> list[int]:
         if i >= to and not any(i < x < _end(page, i) for x in found["article"]):
             alone.append(i)
             to = _end(page, i)
-    return (sorted(found["article"] + alone) or found["named"])[:1]
+    return sorted(found["article"] + alone) or found["named"]
 
 
 def _written(page: list, stop: int | None = None) -> list[str]:
