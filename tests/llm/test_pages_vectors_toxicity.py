@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 
 from tillflow.llm import toxicity
-from tillflow.llm.html import extract_text, fold, infer, main_text
+from tillflow.llm.html import extract_text, fold, infer, main_text, wrappers
 from tillflow.llm.neighbours import chi_square_quantile, nearest_neighbours
 
 
@@ -69,6 +71,15 @@ def test_all_articles_and_no_single_words_of_names():
     assert main_text(f"{link}<div class='article'>one</div><div class='article'>two</div>", None) == "one two"
 
 
+def test_numbered_pages_of_a_host_share_one_wrapper(spark):
+    rows = [(f"http://host/{i}", f"<body class='page page-{i}'>{'<p>x</p><hr>' * (i % 50)}<article id='post-{i}'>text</article>")
+            for i in range(1100)]
+    found = wrappers(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert [r["host"] for r in found] == ["host"]
+    assert len(found[0]["wrapper"]) < 100 and not re.search(r"\d", found[0]["wrapper"])
+    assert all(re.match(found[0]["wrapper"], f"<body.page>{'<p>#</p><hr>' * i}<article>") for i in range(50))
+
+
 def test_neighbours(spark):
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((20, 16))

@@ -8,9 +8,10 @@ What results is a regular expression without alternatives, the wrapper. It
 finds where the article begins on every page of the host; the article ends
 where its element is closed.
 
-Distinct tag strings are gathered before they are aligned, first in parts of
-a host and then for the whole, so the work does not depend on how many pages
-a host has.
+Ids and class names with digits differ from page to page, so the strings leave
+them out. Distinct strings of a host are aligned in small groups, then the
+results of these groups, and so on, so no task aligns all strings of a large
+host.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tillflow.operators.joins import join_dimension
 
+# One task aligns about as many strings of a host at most.
 PARTS = 32
 
 _TOKEN = re.compile(
@@ -39,7 +41,8 @@ _TOKEN = re.compile(
     r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)"
     r"|<[!?/][^>]*(?:>|$)"
     r"|(?P<text>[^<]+|<)", re.I | re.S)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_DIGIT = re.compile(r"\d")
 
 # Elements that do not end a block of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp "
@@ -60,23 +63,30 @@ MAIN_NAMES = frozenset(("article", "main"))
 CONTAINERS = frozenset("div section td".split())
 
 
-def tokens(html: str) -> list[tuple[str, str, frozenset[str]]]:
-    """Tags and texts of a page: (kind, tag or text, names), with kind ``<``, ``/`` or ``#``.
+def tokens(html: str) -> list[tuple[str, str, frozenset[str], str]]:
+    """Tags and texts of a page: (kind, tag or text, names, written), with kind ``<``, ``/`` or ``#``.
 
-    The names are the whole names in the attributes class, id and role.
+    The names are the whole names in the attributes class, id and role. The
+    last entry is how wrappers write it, without ids and names with digits.
     Comments, scripts, styles and the like are left out.
     """
     found = []
     for m in _TOKEN.finditer(html):
         if m["text"] is not None:
             if found and found[-1][0] == "#":
-                found[-1] = ("#", found[-1][1] + m["text"], frozenset())
+                found[-1] = ("#", found[-1][1] + m["text"], frozenset(), "#")
             else:
-                found.append(("#", m["text"], frozenset()))
+                found.append(("#", m["text"], frozenset(), "#"))
+        elif m["close"]:
+            found.append(("/", m["tag"].lower(), frozenset(), f"</{m['tag'].lower()}>"))
         elif m["tag"]:
-            names = frozenset() if m["close"] else frozenset(
-                name for values in _NAMES.findall(m["rest"]) for name in "".join(values).lower().split())
-            found.append(("/" if m["close"] else "<", m["tag"].lower(), names))
+            tag, names, shown = m["tag"].lower(), set(), set()
+            for attribute, *values in _NAMES.findall(m["rest"]):
+                some = "".join(values).lower().split()
+                names.update(some)
+                if attribute.lower() != "id":
+                    shown.update(x for x in some if not _DIGIT.search(x))
+            found.append(("<", tag, frozenset(names), f"<{'.'.join([tag, *sorted(shown)])}>"))
     return found
 
 
@@ -100,11 +110,11 @@ def _is_article(tag: str, names: frozenset[str]) -> bool:
 def _aside_end(page: list, start: int, keep_articles: bool = False) -> int | None:
     # Index after the aside that begins at ``start``; None for other elements. What holds the main element, and a
     # form around an article, are the layout of a page. With ``keep_articles``, so is all that is an aside by name only.
-    _, tag, names = page[start]
+    _, tag, names, _ = page[start]
     if tag in ("body", "main") or tag not in ASIDE and not names & ASIDE_NAMES:
         return None
     end = _end(page, start)
-    held = [(value, n) for kind, value, n in page[start:end] if kind == "<" and value in MAIN_NAMES]
+    held = [(value, n) for kind, value, n, _ in page[start:end] if kind == "<" and value in MAIN_NAMES]
     layout = tag == "form" or keep_articles and tag not in ASIDE and not names & COMMENT_NAMES
     if any(value == "main" or layout and _is_article(value, n) for value, n in held):
         return None
@@ -116,7 +126,7 @@ def _articles(page: list) -> list[int]:
     found: dict[str, list[int]] = {"article": [], "main": [], "named": []}
     i = named_to = 0
     while i < len(page):
-        kind, tag, names = page[i]
+        kind, tag, names, _ = page[i]
         if kind == "<":
             if end := _aside_end(page, i):
                 i = end
@@ -139,16 +149,11 @@ def _articles(page: list) -> list[int]:
     return sorted(found["article"] + alone) or found["named"]
 
 
-def _written(page: list, stop: int | None = None) -> list[str]:
-    return ["#" if kind == "#" else f"</{value}>" if kind == "/" else f"<{'.'.join([value, *sorted(names)])}>"
-            for kind, value, names in page[:stop]]
-
-
 def lead(html: str) -> str | None:
     """The tags of a page up to and with the start of its first article; None without an article."""
     page = tokens(html)
     found = _articles(page)
-    return " ".join(_written(page, found[0] + 1)) if found else None
+    return " ".join(written for *_, written in page[:found[0] + 1]) if found else None
 
 
 def fold(items: list[str]) -> list[str]:
@@ -204,14 +209,20 @@ def wrappers(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["host"], pa.array(found, pa.string())], ["host", "lead"])
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"host": rows["host"][:1], "lead": " ".join(infer([x.split(" ") for x in rows["lead"]]))})
-
-    distinct = (pages.select(_host("url").alias("host"), "html").mapInArrow(leads, "host string, lead string")
-                .where("lead is not null").distinct())
-    parts = (distinct.groupBy("host", F.pmod(F.hash("lead"), F.lit(PARTS)))
-             .applyInPandas(merge, "host string, lead string"))
-    return parts.groupBy("host").applyInPandas(merge, "host string, lead string").select(
-        "host", F.replace("lead", F.lit(" "), F.lit("")).alias("wrapper"))
+        merged = " ".join(infer([x.split(" ") for x in rows["lead"].unique()]))
+        return rows[:1].assign(lead=merged)
+
+    merged = (pages.select(_host("url").alias("host"), "html").mapInArrow(leads, "host string, lead string")
+              .where("lead is not null").distinct().withColumn("part", F.xxhash64("lead")))
+    # Enough rounds for a host that has all pages, each with a string of its own.
+    parts, n = 1, pages.count()
+    while parts * PARTS < n:
+        parts *= PARTS
+    while parts:
+        merged = (merged.withColumn("part", F.pmod("part", F.lit(parts))).groupBy("host", "part")
+                  .applyInPandas(merge, "host string, lead string, part long"))
+        parts //= PARTS
+    return merged.select("host", F.replace("lead", F.lit(" "), F.lit("")).alias("wrapper"))
 
 
 _compiled = lru_cache(maxsize=4096)(re.compile)
@@ -227,11 +238,11 @@ def main_text(html: str, wrapper: str | None) -> str:
     """
     page = tokens(html)
     starts = _articles(page)
-    begins = {i for i, (kind, tag, names) in enumerate(page)
+    begins = {i for i, (kind, tag, names, _) in enumerate(page)
               if kind == "<" and (tag in MAIN_NAMES or tag in CONTAINERS and names & MAIN_NAMES)}
     # Trying a wrapper on a page without any article would take it through all its optional groups in vain.
     if wrapper and begins:
-        written = _written(page)
+        written = [x for *_, x in page]
         ends = list(accumulate(map(len, written)))
         if fits := _compiled(wrapper).match("".join(written)):
             at = bisect_left(ends, fits.end())
@@ -243,7 +254,7 @@ def main_text(html: str, wrapper: str | None) -> str:
         in_article = start is not None and page[start][1] == "article"
         blocks.append("")
         while i < stop:
-            kind, value, names = page[i]
+            kind, value, *_ = page[i]
             if kind == "#":
                 blocks[-1] += value
             elif kind == "<" and (end := _aside_end(page, i, not in_article)
