@@ -151,6 +151,17 @@ def test_mix_keeps_every_row_and_the_shares(spark, docs):
     assert part == {"a": 500, "b": 500}
 
 
+def test_every_source_of_many_has_its_own_share(spark, monkeypatch):
+    monkeypatch.setattr("tillflow.llm.mixing.NAMED_SOURCES", 3)
+    rows = [(100 * s + i, f"s{s}", 10) for s in range(12) for i in range(100)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, source string, size int"), size="size", block_bytes=10)
+    found = mixed.select("source", "slot").collect()
+    assert len({r["slot"] for r in found}) == len(found) == 1200
+    for stop in range(0, 1201, 60):
+        before = Counter(r["source"] for r in found if r["slot"] < stop)
+        assert all(abs(before[f"s{s}"] - stop / 12) < 2 for s in range(12))
+
+
 def test_shards_hold_all_rows_in_gapless_slots(docs, work):
     path = work()
     found = shuffle_to_shards(docs, path, 7, bucket_bytes=3000).collect()

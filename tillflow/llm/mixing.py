@@ -6,15 +6,17 @@ slot ``floor(i / w)`` and must finish it by slot ``ceil((i + 1) / w)``. Each
 slot goes to the source whose next block may begin and is due first. At any
 time every source is then less than one block away from its share.
 
-Weights are whole parts of a cycle, and the timetable repeats from cycle to
-cycle. So only one cycle is planned in plain Python; the slot of every
-document follows from it by arithmetic on Spark columns.
+The largest sources are planned by themselves. The others are dealt to groups,
+which take part like sources with the weight of all their members. A Spark task
+plans the sources of a group in the same way within the group's blocks, so each
+of them is less than two blocks away from its share.
 """
 
 from __future__ import annotations
 
 import heapq
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,20 +26,24 @@ NAMED_SOURCES = 1_000
 RUN_ROWS = 10_000
 
 
-def timetable(parts: dict[int, int]) -> dict[int, list[int]]:
-    """The slots of each source in one cycle of ``sum(parts.values())`` slots."""
-    cycle = sum(parts.values())
+def timetable(parts: dict[int, int], blocks: dict[int, int] | None = None) -> dict[int, list[int]]:
+    """The slots of each source's ``blocks``; without them, of one cycle of ``sum(parts.values())`` slots."""
+    cycle, blocks = sum(parts.values()), blocks or parts
     slots: dict[int, list[int]] = {s: [] for s in parts}
     waiting = [(0, s) for s in sorted(parts)]  # by first slot allowed
     ready: list[tuple[int, int]] = []  # by slot due
-    for slot in range(cycle):
+    slot = 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
         while waiting and waiting[0][0] <= slot:
             source = heapq.heappop(waiting)[1]
             heapq.heappush(ready, (-(-(len(slots[source]) + 1) * cycle // parts[source]), source))
         source = heapq.heappop(ready)[1]
         slots[source].append(slot)
-        if len(slots[source]) < parts[source]:
+        if len(slots[source]) < blocks[source]:
             heapq.heappush(waiting, (len(slots[source]) * cycle // parts[source], source))
+        slot += 1
     return slots
 
 
@@ -66,48 +72,76 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     ``weights`` maps sources to target weights. Sources that it leaves out
     form one further source, with the smallest weight given. Without
     ``weights``, the weight of a source is its size to the power ``power``,
-    which favours small sources; all but the largest ``NAMED_SOURCES`` count as
-    one source. A NULL source is a source like any other. The documents of a
+    which favours small sources. A NULL source is a source like any other. The documents of a
     source come in random order by ``seed``. When a source ends, its slots
     stay empty and the others go on in their proportions.
     """
     docs = docs.drop("slot", "place")
     bytes_ = F.col(size) if size else F.octet_length("text")
     sized = docs.select("*", F.greatest(F.coalesce(bytes_.cast("long"), F.lit(0)), F.lit(1)).alias("_size"))
-    by_source = sized.groupBy("source").agg(F.sum("_size").alias("size"), F.count(F.lit(1)).alias("rows"))
+    by_source = sized.groupBy("source").agg(F.sum("_size").alias("size"))
+    groups = 0
     if weights is None:
         largest = by_source.orderBy(F.desc("size"), "source").limit(NAMED_SOURCES).collect()
         named = {r["source"]: float(r["size"]) ** power for r in largest}
+        if len(named) == NAMED_SOURCES:
+            groups = -(-(by_source.count() - NAMED_SOURCES) // NAMED_SOURCES)
     else:
         named = dict(weights)
     names = sorted(named, key=lambda s: (s is None, s))
-    number = {s: i for i, s in enumerate(names)}
     rest = len(names)
-    pools = {i: named[s] for s, i in number.items()} | {rest: min(named.values(), default=1.0)}
+    pools = {i: named[s] for i, s in enumerate(names)} | {rest: min(named.values(), default=1.0)}
 
-    # One row per pool, at most NAMED_SOURCES + 1 or as many as weights were given.
+    # A pool is a named source, a group of others, or all that ``weights`` leaves out. Sources keep apart in groups.
     spark = docs.sparkSession
-    known = F.broadcast(spark.createDataFrame([(s, i) for s, i in number.items()], "name string, pool int"))
-    pooled = (sized.join(known, F.col("source").eqNullSafe(F.col("name")), "left").drop("name")
-              .withColumn("pool", F.coalesce("pool", F.lit(rest))))
-    rows = {r["pool"]: r["n"] for r in pooled.groupBy("pool").agg(F.count(F.lit(1)).alias("n")).collect()}
-    parts = whole_parts({p: w for p, w in pools.items() if p in rows}) if rows else {}
-    cycle = sum(parts.values())
+    known = F.broadcast(spark.createDataFrame([(s, i) for i, s in enumerate(names)], "name string, pool int"))
+    unit = F.xxhash64("source")
+
+    def pooled(table: DataFrame) -> DataFrame:
+        other = F.lit(rest) + (F.pmod(unit, F.lit(groups)).cast("int") if groups else F.lit(0))
+        return (table.join(known, F.col("source").eqNullSafe(F.col("name")), "left").drop("name")
+                .withColumn("_unit", F.when(F.col("pool").isNull() & F.lit(groups > 0), unit).otherwise(F.lit(0)))
+                .withColumn("pool", F.coalesce("pool", other)))
+
+    def plan_group(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("_unit")
+        blocks = {u: (n - 1) // block_bytes + 1 for u, n in zip(rows["_unit"].tolist(), rows["size"].tolist())}
+        parts = whole_parts({u: float(n) ** power for u, n in zip(rows["_unit"].tolist(), rows["size"].tolist())})
+        found = [(u, i, slot) for u, own in timetable(parts, blocks).items() for i, slot in enumerate(own)]
+        return pd.DataFrame(found, columns=["_unit", "_block", "_inner"]).assign(pool=rows["pool"].iloc[0])
+
+    sizes = pooled(by_source)
+    blocks = {r["pool"]: (r["n"] - 1) // block_bytes + 1
+              for r in sizes.groupBy("pool").agg(F.sum("size").alias("n")).collect()}
+    if groups:
+        others = sizes.where(F.col("pool") >= rest).groupBy("pool", "_unit").agg(F.sum("size").alias("size"))
+        inner = others.groupBy("pool").applyInPandas(plan_group, "_unit long, _block long, _inner long, pool int")
+        pools |= {r["pool"]: r["w"] for r in others.groupBy("pool").agg(
+            F.sum(F.pow(F.col("size").cast("double"), F.lit(power))).alias("w")).collect()}
+        blocks |= {r["pool"]: r["n"] + 1 for r in inner.groupBy("pool").agg(F.max("_inner").alias("n")).collect()}
+    parts = whole_parts({p: pools[p] for p in blocks}) if blocks else {}
     plan = F.broadcast(spark.createDataFrame(
-        [(p, slots, -(-rows[p] // RUN_ROWS)) for p, slots in timetable(parts).items()],
-        "pool int, slots array<int>, runs long"))
+        [(p, i, slot) for p, own in timetable(parts, blocks).items() for i, slot in enumerate(own)],
+        "pool int, _inner long, slot long"))
 
     # Documents before each one in its source: counted within runs of bounded length, then over the runs.
     key = F.xxhash64(F.lit(seed), "doc_id", *(["text"] if "text" in docs.columns else []))
-    dealt = pooled.join(plan, "pool").withColumn("_key", key).withColumn("_run", F.pmod("_key", "runs"))
+    dealt = pooled(sized)
+    rows = dealt.groupBy("pool").agg(F.ceil(F.count(F.lit(1)) / RUN_ROWS).alias("_runs"))
+    dealt = (dealt.join(F.broadcast(rows), "pool").withColumn("_key", key)
+             .withColumn("_run", F.pmod("_key", "_runs")))
     up_to = Window.unboundedPreceding, Window.currentRow
-    runs = (dealt.groupBy("pool", "_run").agg(F.sum("_size").alias("n"))
-            .withColumn("_before", F.sum("n").over(Window.partitionBy("pool").orderBy("_run").rowsBetween(*up_to))
+    own = ["pool", "_unit"]
+    runs = (dealt.groupBy(*own, "_run").agg(F.sum("_size").alias("n"))
+            .withColumn("_before", F.sum("n").over(Window.partitionBy(*own).orderBy("_run").rowsBetween(*up_to))
                         - F.col("n")).drop("n"))
-    in_run = Window.partitionBy("pool", "_run").orderBy("_key", "doc_id").rowsBetween(*up_to)
+    in_run = Window.partitionBy(*own, "_run").orderBy("_key", "doc_id").rowsBetween(*up_to)
     placed = (dealt.withColumn("_within", F.sum("_size").over(in_run) - F.col("_size"))
-              .join(runs, ["pool", "_run"])
+              .join(runs, [*own, "_run"])
               .withColumn("place", F.col("_before") + F.col("_within"))
               .withColumn("_block", F.expr(f"place div {block_bytes}")))
-    slot = F.expr(f"(_block div size(slots)) * {cycle} + slots[int(_block % size(slots))]")
-    return placed.withColumn("slot", slot.cast("long")).select(*docs.columns, "slot", "place")
+    if groups:
+        placed = placed.join(inner, [*own, "_block"], "left").withColumn("_inner", F.coalesce("_inner", "_block"))
+    else:
+        placed = placed.withColumn("_inner", F.col("_block"))
+    return placed.join(plan, ["pool", "_inner"]).select(*docs.columns, "slot", "place")
