@@ -162,6 +162,11 @@ def test_every_source_of_many_has_its_own_share(spark, monkeypatch):
         assert all(abs(before[f"s{s}"] - stop / 12) < 2 for s in range(12))
 
 
+def test_shares_do_not_drift_from_the_weights():
+    slots = timetable(whole_parts({0: 0.9, 1: 0.1}), {0: 90_000, 1: 10_000})
+    assert max(slots[0]) < 100_000 and max(slots[1]) < 100_000
+
+
 def test_shards_hold_all_rows_in_gapless_slots(docs, work):
     path = work()
     found = shuffle_to_shards(docs, path, 7, bucket_bytes=3000).collect()

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 20
-CYCLE = 10_000
+# Weights are rounded to whole parts of this, which moves no source by a block in any run.
+CYCLE = 1 << 50
 NAMED_SOURCES = 1_000
 RUN_ROWS = 10_000
 
