@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import uuid
 from collections import Counter
 
@@ -11,8 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.samples import ODD, SCHEMA, corpus, words
-from tillflow.llm.components import stars
+from tillflow.llm.components import components, stars
 from tillflow.llm.encoding import decode, encode
+from tillflow.llm.minhash import group_near_copies
 from tillflow.llm.mixing import mix_sources, timetable, whole_parts
 from tillflow.llm.passages import remove_repeats
 from tillflow.llm.quality import clean, judge
@@ -85,8 +87,9 @@ def test_lines_without_letters_are_common_only_when_equal(spark, work):
     assert kept == dict(enumerate(numbers))
 
 
-@pytest.mark.parametrize("grams,percent", [(3, 90), (5, 80), (1, 60)])
-def test_similar_documents(docs, work, grams, percent):
+@pytest.mark.parametrize("join,grams,percent", [(similar_documents, 3, 90), (similar_documents, 5, 80),
+                                                (similar_documents, 1, 60), (group_near_copies, 2, 80)])
+def test_similar_documents(docs, work, join, grams, percent):
     sets = {}
     for r in docs.where("doc_id is not null").collect():
         found = [w.translate({c: c + 32 for c in range(65, 91)}) for w in words(r["text"])]
@@ -99,15 +102,38 @@ def test_similar_documents(docs, work, grams, percent):
                 if x and y and 100 * len(x & y) >= percent * len(x | y):
                     component[a] = component[b] = min(component[a], component[b])
     got = {r["doc_id"]: (r["size"], r["component"])
-           for r in similar_documents(docs, work(), grams, percent).collect()}
+           for r in join(docs, work(), grams, percent).collect()}
     assert got == {i: (len(s), component[i]) for i, s in sets.items()}
     assert len(set(component.values())) < len(sets)
 
 
+@pytest.mark.parametrize("join", [similar_documents, group_near_copies])
+def test_pairs_at_the_threshold_are_found(spark, work, join):
+    # Both have the same k words and one each or two more words, so that they are just similar.
+    rng, rows = random.Random(4), []
+    for pair in range(1500):
+        size = rng.choice([4, 8, 12, 16, 20, 28, 40, 48, 80, 200])
+        shared = [f"p{pair}w{k}" for k in range(size)]
+        for doc in range(2):
+            rest = size // 4 if doc else 0
+            found = shared + [f"p{pair}d{k}" for k in range(rest)]
+            rows.append((2 * pair + doc, " ".join(rng.sample(found, len(found))), "a", None))
+    found = {r["doc_id"]: r["component"] for r in join(spark.createDataFrame(rows, SCHEMA), work(), 1, 80).collect()}
+    assert found == {i: i // 2 * 2 for i in range(3000)}
+
+
+def test_components_of_long_chains_and_stars(spark, work):
+    chain = [(i, i + 1) for i in range(0, 200)]
+    hubs = [(1000 + i % 3, 1003 + i) for i in range(90)] + [(1000, 1001), (1002, 1001), (7000, 7000)]
+    links = spark.createDataFrame(chain[::-1] + hubs + hubs, "a long, b long")
+    found = {r["id"]: r["component"] for r in components(links, work()).collect()}
+    assert found == {i: 0 for i in range(201)} | {i: 1000 for i in range(1000, 1093)}
+
+
 def test_large_tiles_are_compared_block_by_block(spark, work, monkeypatch):
     # Neighbours in this chain are similar, its ends are not.
     rows = [(i, " ".join(f"w{k}" for k in range(i, i + 40)), "a", None) for i in range(30)]
-    monkeypatch.setattr("tillflow.llm.similar.TILE_GRAMS", 300)
+    monkeypatch.setattr("tillflow.llm.linking.TILE_GRAMS", 300)
     found = similar_documents(spark.createDataFrame(rows, SCHEMA), work(), 1, 90).collect()
     assert {r["component"] for r in found} == {0}
 
@@ -210,6 +236,7 @@ def test_tokens_are_counted_and_decode_to_the_text(docs):
 def test_empty_tables(nothing, work):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     for result in (judge(nothing, work()), clean(nothing, work()), similar_documents(nothing, work()),
+                   group_near_copies(nothing, work()),
                    remove_repeats(nothing, work()), mix_sources(nothing), shuffle_to_shards(nothing, work(), 3),
                    count_tokens(nothing, path), encode(nothing, path)):
         assert result.count() == 0

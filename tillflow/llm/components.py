@@ -29,29 +29,41 @@ def stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ids[root[linked]], ids[linked]
 
 
+def _hand_over(links: DataFrame) -> DataFrame:
+    # Every id keeps the link to its smallest neighbour, and its other smaller neighbours are linked to that one.
+    least = links.groupBy("id").agg(F.min("low").alias("least"))
+    pairs = F.array(F.struct("id", F.col("least").alias("low")),
+                    F.struct(F.col("low").alias("id"), F.col("least").alias("low")))
+    return (links.join(least, "id").select(F.explode(pairs).alias("pair")).select("pair.*")
+            .where("id <> low").distinct())
+
+
+def _lift(links: DataFrame) -> DataFrame:
+    # What is linked to an id is linked to the smallest neighbour of that id instead.
+    least = links.groupBy(F.col("id").alias("low")).agg(F.min("low").alias("least"))
+    return links.join(least, "low", "left").select("id", F.coalesce("least", "low").alias("low")).distinct()
+
+
 def components(links: DataFrame, work_dir: str) -> DataFrame:
     """The smallest id that can be reached from every linked id: ``id`` and ``component``.
 
     ``links`` has the long columns ``a`` and ``b``, in any order and with any
-    repeats. Every round takes the smallest component among the neighbours,
-    and then follows the component of the component, so chains shorten fast.
+    repeats. Every round replaces links by ones to smaller ids, and never
+    leaves more than there were: all but one link of an id go to the id it
+    keeps, and then the links of an id move on to its own smallest neighbour.
+    It ends when every id is linked to the smallest of its component alone.
     Each round is written below ``work_dir`` and read again.
     """
     spark = links.sparkSession
-    pairs = links.select("a", "b").union(links.select("b", "a")).toDF("id", "near")
-    pairs.where("id <> near").distinct().write.parquet(f"{work_dir}/pairs")
-    pairs = spark.read.parquet(f"{work_dir}/pairs")
-    found = pairs.groupBy("id").agg(F.least("id", F.min("near")).alias("component"), F.lit(True).alias("changed"))
-    turn = 0
+    links = links.where("a <> b").select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("low")).distinct()
+    turn, before = 0, None
     while True:
-        found.write.parquet(f"{work_dir}/{turn}")
-        found = spark.read.parquet(f"{work_dir}/{turn}")
-        if found.where("changed").isEmpty():
-            return found.drop("changed")
-        known = found.select("id", "component")
-        near = (pairs.join(known.toDF("near", "component"), "near").groupBy("id")
-                .agg(F.min("component").alias("best")).join(known, "id")
-                .select("id", "component", F.least("component", "best").alias("best")))
-        found = near.join(known.toDF("best", "next"), "best").select(
-            "id", F.col("next").alias("component"), (F.col("next") < F.col("component")).alias("changed"))
+        links.write.parquet(f"{work_dir}/{turn}")
+        links = spark.read.parquet(f"{work_dir}/{turn}")
+        state = links.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(id, low))")).first()
+        if state == before:
+            heads = links.select(F.col("low").alias("id"), F.col("low").alias("component")).distinct()
+            return links.toDF("id", "component").union(heads)
+        before = state
+        links = _lift(_hand_over(links))
         turn += 1

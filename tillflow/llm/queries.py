@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillflow.llm import toxicity
 from tillflow.llm.encoding import decode, encode
 from tillflow.llm.html import extract_text
+from tillflow.llm.minhash import group_near_copies
 from tillflow.llm.mixing import mix_sources
 from tillflow.llm.neighbours import nearest_neighbours
 from tillflow.llm.passages import remove_repeats
@@ -100,3 +101,10 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return similar_documents(docs, work_folder(spark, "similar"), grams=3, percent=90).toDF(
         "doc_id", "n_shingles", "component_id")
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs, and the one of each group to keep."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return group_near_copies(docs, work_folder(spark, "minhash"), grams=2, percent=80).toDF(
+        "doc_id", "n_shingles", "component_id", "kept")

@@ -1,70 +1,37 @@
 """Joining documents whose sets of word n-grams have a high Jaccard similarity.
 
 Documents are compared in tiles: small groups within a band of set sizes. Two
-steps find the tiles:
+kinds of keys find the tiles, so that similar sets always have one in common:
 
-- Members are dealt to parts by a hash. A small set has more parts than
-  members by which a similar one can differ, so at least one part is equal in
-  both. A large set has fewer parts, but so many that all of them differ with
-  a chance of less than one in a million, for a pair that is only just
-  similar. Documents that agree in a part, over any number of steps, form a
-  tile.
-- A tile with too many n-grams for one task is cut into blocks.
+- Small sets are known by their first members in the order of the hashes.
+  How many that takes follows from the size: of two similar sets, one of
+  these members is in both.
+- The members of larger sets are dealt to parts by a hash, so many that a good
+  number of parts stay equal in a pair that is only just similar. The chance
+  that none does is below one in ten billion, like that of equal hashes.
 
-In a tile, each set has a bitmap with a bit for each hashed member. The bits
-in which two bitmaps differ are no more than the members in which the sets
-differ, so a bit count gives an upper bound of the overlap. Only pairs that
-pass it are intersected exactly.
+Tiles are then compared with bitmaps and exact intersections, as described in
+``linking``.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillflow.llm import words as W
-from tillflow.llm.components import components, stars
-from tillflow.llm.packing import pack, unpack
-from tillflow.operators.joins import join_dimension
+from tillflow.llm.linking import link_documents
 
 BAND_RATIO = 1.5
+# Pairs with a set below this size are found by first members.
+SMALL = 40
 # Parts beyond the fewest that are needed: a part that is empty in both sets says nothing.
-SPARE_PARTS = 4
-# Parts expected to stay equal in a just similar pair of large sets; none does with chance exp(-14).
-EQUAL_PARTS = 14
-BUCKET_KEYS = 1_000_000
-BITMAP_WORDS = 16
-TILE_GRAMS = 1_000_000
-CHUNK_BYTES = 2 << 20
-
-_SETS = "doc_id long, size long, print_a long, print_b long, keys array<long>"
-
-
-def gram_sets(chunk: W.Chunk, grams: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct hashed n-grams of each text, sorted, and where each text begins in them.
-
-    A text with fewer words than ``grams`` has all of them as its one n-gram.
-    """
-    words = W.words(chunk)
-    hashes = W.hashes(chunk, words, lower=True)
-    starts = W.whole_windows(words, grams)
-    text, found = words.text_of[starts], W.windows(hashes, grams)[starts]
-    for size in range(1, grams):
-        short = np.flatnonzero(words.counts == size)
-        text = np.append(text, short)
-        found = np.append(found, W.scramble(W.windows(hashes, size)[words.first[short]] + np.uint64(size))
-                          if len(short) else np.zeros(0, np.uint64))
-    order = np.lexsort((found, text))
-    text, found = text[order], found[order]
-    new = np.ones(len(text), bool)
-    new[1:] = (text[1:] != text[:-1]) | (found[1:] != found[:-1])
-    return found[new], np.searchsorted(text[new], np.arange(len(chunk) + 1))
+SPARE_PARTS = 8
+# Parts expected to stay equal in a just similar pair of large sets; none does with chance exp(-24).
+EQUAL_PARTS = 24
 
 
 class Bands:
@@ -98,17 +65,14 @@ class Bands:
 
 
 def part_keys(members: np.ndarray, first: np.ndarray, bands: Bands) -> tuple[np.ndarray, np.ndarray]:
-    """A key for each part of each set, and the set it is of; equal keys mean equal parts.
-
-    Sets that only equal ones are similar to have no keys.
-    """
+    """A key for each part of each larger set, and the set it is of; equal keys mean equal parts."""
     sizes = np.diff(first)
     own, lowest = bands.of(sizes)
     keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     step = 0
     while (own - step >= lowest).any():
         band = own - step
-        wanted = (band >= lowest) & (sizes > 0) & (bands.differ[np.maximum(band, 0)] > 0)
+        wanted = (band >= lowest) & (sizes >= SMALL) & (bands.differ[np.maximum(band, 0)] > 0)
         parts = np.where(wanted, bands.parts[np.maximum(band, 0)], 0)
         before = np.cumsum(parts) - parts
         member_set = np.repeat(np.arange(len(sizes)), sizes)
@@ -127,189 +91,27 @@ def part_keys(members: np.ndarray, first: np.ndarray, bands: Bands) -> tuple[np.
     return np.concatenate(keys), np.concatenate(owners)
 
 
-def _describe(batches: Iterator[pa.RecordBatch], grams: int, bands: Bands) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for chunk in W.chunks(batch["text"], CHUNK_BYTES):
-            members, first = gram_sets(chunk, grams)
-            sums = (np.concatenate([[np.uint64(0)], np.cumsum(W.scramble(members + np.uint64(salt)))])[first]
-                    for salt in (2, 3))
-            keys, owners = part_keys(members, first, bands)
-            keys = keys[np.argsort(owners, kind="stable")]
-            ends = np.concatenate([[0], np.cumsum(np.bincount(owners, minlength=len(chunk)))])
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].slice(chunk.start, len(chunk)), pa.array(np.diff(first), pa.int64()),
-                 *(pa.array(np.diff(s).view(np.int64)) for s in sums),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.view(np.int64)))],
-                ["doc_id", "size", "print_a", "print_b", "keys"])
-
-
-def _stars(key: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    # Entries in order of key and document, which are first of their key, and the document that is.
-    order = np.lexsort((doc, key))
-    first = np.ones(len(key), bool)
-    first[1:] = key[order][1:] != key[order][:-1]
-    return order, first, doc[order][np.maximum.accumulate(np.where(first, np.arange(len(key)), 0))]
-
-
-def _scatter(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    # Links within a batch, and the first document of every key for the bucket of the key.
-    for batch in batches:
-        key = batch["keys"].flatten().to_numpy().view(np.uint64)
-        doc = np.repeat(batch["doc_id"].to_numpy(), batch["keys"].value_lengths().to_numpy())
-        order, first, head = _stars(key, doc)
-        a, b = stars(head[~first], doc[order][~first])
-        rows = [(int(batch["doc_id"][0].as_py() % buckets), len(a), pack(a, b), None)] if len(a) else []
-        sent = order[first]
-        bucket = (key[sent] >> np.uint64(32)) % np.uint64(buckets)
-        sent = sent[np.argsort(bucket, kind="stable")]
-        ends = np.searchsorted(np.sort(bucket), np.arange(buckets + 1, dtype=np.uint64))
-        for b in np.flatnonzero(np.diff(ends)):
-            part = np.sort(sent[ends[b]:ends[b + 1]])
-            rows.append((int(b), len(part), pack(doc[part]), key[part].tobytes()))
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-            zip(*rows) if rows else [[]] * 4, (pa.int32(), pa.int32(), pa.binary(), pa.binary()))],
-            ["bucket", "size", "docs", "keys"])
-
-
-def _gather(bucket: pa.Table, buckets: int) -> pa.Table:
-    # The links of one bucket, packed for each part of the documents: most come from many buckets.
-    links, keys, docs = [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for size, packed, key in zip(*(bucket[c].to_pylist() for c in ("size", "docs", "keys"))):
-        if key is None:
-            links.append(unpack(packed, size, np.int64, np.int64))
-        else:
-            docs += unpack(packed, size, np.int64)
-            keys.append(np.frombuffer(key, np.uint64))
-    doc = np.concatenate(docs)
-    order, first, head = _stars(np.concatenate(keys), doc)
-    links.append((head[~first], doc[order][~first]))
-    a, b = stars(*(np.concatenate(x) for x in zip(*links)))
-    part = a % buckets
-    groups = [(p, np.flatnonzero(part == p)) for p in np.unique(part)]
-    return pa.table({"part": pa.array([p for p, _ in groups], pa.int32()),
-                     "size": pa.array([len(g) for _, g in groups], pa.int32()),
-                     "links": pa.array([pack(a[g], b[g]) for _, g in groups], pa.binary())})
-
-
-def _join(part: pa.Table) -> pa.Table:
-    # What is left of the links of one part of the documents, from all buckets.
-    links = [unpack(packed, size, np.int64, np.int64) for packed, size in zip(
-        part["links"].to_pylist(), part["size"].to_pylist())]
-    a, b = stars(*(np.concatenate(x) for x in zip(*links)))
-    return pa.table({"a": a, "b": b})
-
-
-def compare(doc: np.ndarray, members: np.ndarray, first: np.ndarray, percent: int) -> np.ndarray:
-    """Links between similar sets of a tile, as many as join all that belong together."""
+def first_member_keys(members: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first members of small sets, as many as it takes to share one with every similar set."""
     sizes = np.diff(first)
-    by_size = np.argsort(sizes, kind="stable")
-    doc, sizes = doc[by_size], sizes[by_size]
-    members = np.unique(members, return_inverse=True)[1][
-        np.arange(len(members)) + np.repeat(first[by_size] - (np.cumsum(sizes) - sizes), sizes)]
-    first = np.concatenate([[0], np.cumsum(sizes)])
-    owner = np.repeat(np.arange(len(doc)), sizes)
-    bit = W.scramble(members.astype(np.uint64)) % np.uint64(64 * BITMAP_WORDS)
-    maps = np.zeros((len(doc), BITMAP_WORDS), np.uint64)
-    np.bitwise_or.at(maps, (owner, (bit >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (bit & np.uint64(63)))
-
-    group, links = np.arange(len(doc)), []
-    has = np.zeros(int(members.max(initial=-1)) + 1, bool)
-    for i in range(len(doc)):
-        # Sets from here on that are not too large, and not joined to this one yet.
-        stop = np.searchsorted(sizes, sizes[i] * 100 // percent, "right")
-        other = np.arange(i + 1, stop)
-        other = other[group[other] != group[i]]
-        both = sizes[i] + sizes[other]
-        most = (both - np.bitwise_count(maps[i] ^ maps[other]).sum(1, dtype=np.int64)) // 2
-        other = other[(100 + percent) * most >= percent * both]
-        if not len(other):
-            continue
-        has[members[first[i]:first[i + 1]]] = True
-        starts = np.cumsum(sizes[other]) - sizes[other]
-        shared = np.add.reduceat(has[members[np.arange(int(sizes[other].sum())) + np.repeat(
-            first[other] - starts, sizes[other])]].astype(np.int64), starts)
-        has[members[first[i]:first[i + 1]]] = False
-        for j in other[(100 + percent) * shared >= percent * (sizes[i] + sizes[other])]:
-            if group[j] != group[i]:
-                links.append((doc[i], doc[j]))
-                group[group == group[j]] = group[i]
-    return np.array(links, np.int64).reshape(-1, 2)
+    shared = -(-sizes * percent // 100)  # members that a similar set has too, at least
+    wanted = (sizes > 0) & (sizes <= SMALL * 100 // percent) & ((shared < sizes) | (sizes * 100 // percent > sizes))
+    count = np.where(wanted, sizes - shared + 1, 0)
+    owners = np.repeat(np.arange(len(sizes)), count)
+    place = np.arange(len(owners)) - np.repeat(np.cumsum(count) - count, count)
+    return W.scramble(members[first[owners] + place] + np.uint64(5)), owners
 
 
-def _tile_links(tiles: DataFrame, percent: int) -> DataFrame:
-    def run(tile: pa.Table) -> pa.Table:
-        sets = [np.frombuffer(m, np.uint64) for m in tile["members"].to_pylist()]
-        links = compare(tile["doc_id"].to_numpy(), np.concatenate(sets),
-                        np.concatenate([[0], np.cumsum([len(s) for s in sets])]), percent)
-        return pa.table({"a": links[:, 0], "b": links[:, 1]})
-
-    return tiles.groupBy("tile", "i", "j").applyInArrow(run, "a long, b long")
+def tile_keys(members: np.ndarray, first: np.ndarray, bands: Bands) -> tuple[np.ndarray, np.ndarray]:
+    """All keys of each set, and the set each is of."""
+    return tuple(np.concatenate(x) for x in zip(part_keys(members, first, bands),
+                                                first_member_keys(members, first, bands.percent)))
 
 
 def similar_documents(docs: DataFrame, work_dir: str, grams: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose n-gram sets overlap in ``percent`` of their union or more.
 
-    ``docs`` needs ``doc_id``, which tells its rows apart, and ``text``.
-    Returns for each row ``doc_id``, ``size`` (of its set of distinct n-grams
-    of words, with A-Z as a-z) and ``component``, the smallest ``doc_id`` that
-    can be reached over similar documents. Documents without a word are similar
-    to nothing, and rows without an id are left out. ``work_dir`` is a new
-    folder for what the steps find.
+    ``docs``, ``work_dir`` and the result are those of
+    :func:`~tillflow.llm.linking.link_documents`.
     """
-    spark = docs.sparkSession
-    texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    texts.mapInArrow(partial(_describe, grams=grams, bands=Bands(percent)), _SETS).write.parquet(f"{work_dir}/sets")
-    sets = spark.read.parquet(f"{work_dir}/sets")
-    prints = ["size", "print_a", "print_b"]
-    equal = sets.where("size > 0").groupBy(prints).agg(F.min("doc_id").alias("doc_id"))
-
-    # Documents that agree in a part, and the tiles they form: equal sets are there once.
-    keys = sets.agg(F.sum(F.size("keys"))).first()[0] or 0
-    buckets = max(1, -(-keys // BUCKET_KEYS))
-    near = (sets.select("doc_id", "keys").mapInArrow(
-        partial(_scatter, buckets=buckets), "bucket int, size int, docs binary, keys binary")
-        .groupBy("bucket").applyInArrow(lambda bucket: _gather(bucket, buckets), "part int, size int, links binary")
-        .groupBy("part").applyInArrow(_join, "a long, b long"))
-    tiles = components(near, f"{work_dir}/near").toDF("doc_id", "tile").join(equal.select("doc_id", "size"), "doc_id")
-    sums = tiles.groupBy("tile").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("grams")).where("n > 1")
-    blocks = F.ceil(F.col("grams") / TILE_GRAMS).cast("int")
-    tiles = tiles.join(sums.select("tile", blocks.alias("blocks")), "tile").select("doc_id", "tile", "blocks")
-
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in W.chunks(batch["text"], CHUNK_BYTES):
-                part = batch.slice(chunk.start, len(chunk))
-                found, first = gram_sets(chunk, grams)
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], part["tile"], part["blocks"],
-                     pa.array([found[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())],
-                    ["doc_id", "tile", "blocks", "members"])
-
-    (join_dimension(texts, tiles, "doc_id").select("doc_id", "tile", "blocks", "text")
-     .mapInArrow(members, "doc_id long, tile long, blocks int, members binary").write.parquet(f"{work_dir}/members"))
-    compared = spark.read.parquet(f"{work_dir}/members").withColumn(
-        "i", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
-
-    # Each block by itself, with the first document of its tile as a guest. Mostly that joins the tile.
-    guest = F.when(F.col("doc_id") == F.col("tile"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("i"))
-    within = _tile_links(compared.withColumn("i", F.explode(guest)).withColumn("j", F.col("i")), percent)
-    within.write.parquet(f"{work_dir}/links/step=1")
-    links = spark.read.parquet(f"{work_dir}/links/step=1")
-    large = compared.where("blocks > 1")
-    found = components(links, f"{work_dir}/similar")
-    if not large.isEmpty():
-        # Where a tile is still in pieces, every two of its blocks are compared as well.
-        pieces = (large.select("doc_id", "tile").join(found.toDF("doc_id", "component"), "doc_id", "left")
-                  .groupBy("tile").agg(F.min(F.coalesce("component", "doc_id")).alias("low"),
-                                       F.max(F.coalesce("component", "doc_id")).alias("high")).where("low < high"))
-        pairs = (large.join(pieces.select("tile"), "tile", "left_semi")
-                 .withColumn("k", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("k <> i")
-                 .select("doc_id", "tile", "members", F.least("i", "k").alias("i"), F.greatest("i", "k").alias("j")))
-        _tile_links(pairs, percent).write.parquet(f"{work_dir}/links/step=2")
-        links = links.union(spark.read.parquet(f"{work_dir}/links/step=2"))
-        found = components(links, f"{work_dir}/joined")
-
-    joined = equal.join(found.toDF("doc_id", "component"), "doc_id", "left").select(
-        *prints, F.coalesce("component", "doc_id").alias("component"))
-    return sets.select("doc_id", *prints).join(joined, prints, "left").select(
-        "doc_id", "size", F.coalesce("component", "doc_id").alias("component"))
+    return link_documents(docs, work_dir, grams, percent, partial(tile_keys, bands=Bands(percent)))
