@@ -42,9 +42,9 @@ def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
     return rows <= max_rows and size <= max_bytes
 
 
-def join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
+def join_dimension(fact: DataFrame, dim: DataFrame, key: str | list[str], how: str = "inner",
                    max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Equi-join ``fact`` to ``dim`` on the same-named ``key``.
+    """Equi-join ``fact`` to ``dim`` on the same-named ``key``, or on several.
 
     ``dim`` should hold one row per key, so each fact row matches at most
     once. NULL keys never match.

@@ -161,7 +161,7 @@ def loaded_sales(spark: SparkSession, state_dir: str) -> DataFrame:
 # Refresh of the partitioned enriched dataset.
 
 
-def _affected_partitions(existing: DataFrame, affected: DataFrame) -> DataFrame:
+def in_partitions(existing: DataFrame, affected: DataFrame) -> DataFrame:
     """Rows of ``existing`` in the partitions listed by ``affected``; NULL matches NULL."""
     side = F.broadcast(affected) if fits_broadcast(affected) else affected
     cond = [existing[c].eqNullSafe(side[c]) for c in PARTITION_COLUMNS]
@@ -207,7 +207,7 @@ def stage_refresh(spark: SparkSession, landing: DataFrame, products: DataFrame,
     if existing is not None:
         existing = read_enriched(spark, dataset_dir)
         affected = new_rows.select(*PARTITION_COLUMNS).distinct()
-        content = _affected_partitions(existing, affected).unionByName(new_rows)
+        content = in_partitions(existing, affected).unionByName(new_rows)
     else:
         content = new_rows
     write_table(content, f"{state_dir}/stage/run={run}")

@@ -13,8 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.dates import parse_date
+from tillflow.functions.labels import calendar_parts
 from tillflow.operators.cleaning import enforce_schema
 from tillflow.operators.joins import join_dimension
+from tillflow.operators.medians import lower_median
+from tillflow.operators.typos import one_edit_matches
 from tillflow.plans import reports
 from tillflow.session import work_folder
 from tillflow.sources.descriptor import MONEY_TYPES, SALES_SPEC
@@ -74,13 +77,8 @@ def typical_prices(sales: DataFrame) -> DataFrame:
     Equal prices are counted before the shuffle, so a best seller weighs as
     many rows as it has different prices.
     """
-    prices = (sales.where(F.col("product_id").isNotNull() & (F.col("price") > 0))
-              .groupBy("product_id", "price").agg(F.count(F.lit(1)).alias("n")))
-    product = Window.partitionBy("product_id")
-    up_to = F.sum("n").over(product.orderBy("price"))
-    return (prices.select("product_id", "price", up_to.alias("up_to"), F.sum("n").over(product).alias("n"))
-            .where(F.col("up_to") * 2 >= F.col("n"))
-            .groupBy("product_id").agg(F.min("price").alias("typical_price")))
+    priced = sales.where(F.col("product_id").isNotNull() & (F.col("price") > 0))
+    return lower_median(priced, ["product_id"], "price").withColumnRenamed("price", "typical_price")
 
 
 def store_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,3 +173,53 @@ def recovered_sales(spark: SparkSession, folder: str) -> DataFrame:
     named = join_dimension(join_dimension(repaired, products, "product_id"), stores, "store_id")
     return named.select("transaction_id", "store_id", "product_id", "store_name", "location", "product_name",
                         "category", "quantity", "transaction_date", "price")
+
+
+def revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales, quantity and revenue by location, category and month, with every subtotal.
+
+    A dimension that is totalled has its flag set and NULL in its columns, so
+    it differs from sales without a value there. Sales are summed up to the
+    finest groups first; only those are repeated for the eight levels.
+    """
+    sales = reports.enriched_sales(spark, folder).withColumns(calendar_parts("transaction_date"))
+    groups = (sales.groupBy("location", "category", "year", "month")
+              .agg(F.count(F.lit(1)).alias("sales"), F.sum("quantity").alias("quantity"),
+                   F.sum(F.col("quantity") * F.col("price")).alias("revenue")))
+    levels = groups.withColumn("period", F.struct("year", "month")).drop("year", "month")
+    totalled = [(F.grouping(c) == 1).alias(name) for c, name in (
+        ("location", "all_locations"), ("category", "all_categories"), ("period", "all_months"))]
+    return (levels.cube("location", "category", "period")
+            .agg(*totalled, F.sum("sales").alias("sales"), F.sum("quantity").cast("double").alias("total_quantity"),
+                 F.sum("revenue").cast("double").alias("total_revenue"))
+            .select("location", "category", "period.year", "period.month", "all_locations", "all_categories",
+                    "all_months", "sales", "total_quantity", "total_revenue"))
+
+
+def rolling_revenue_28_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Each store's revenue over the 28 days up to each of its sale days."""
+    sales = reports.sales_with_products(spark, folder).where(F.col("transaction_date").isNotNull())
+    days = (sales.groupBy("store_id", "transaction_date")
+            .agg(F.sum(F.col("quantity") * F.col("price")).alias("revenue")))
+    window = Window.partitionBy("store_id").orderBy(F.unix_date("transaction_date")).rangeBetween(-27, 0)
+    return days.select("store_id", "transaction_date",
+                       F.sum("revenue").over(window).cast("double").alias("revenue_28_days"))
+
+
+def mistyped_ids(sales: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """Unknown product and store ids that are one typing error away from exactly one catalogue id.
+
+    Equal ids are counted first, so each unknown one is looked up once, however
+    many sales carry it. ``id_kind`` is product or store, ``sale_rows`` the
+    number of sales with the id.
+    """
+    found = []
+    for kind, dimension in (("product", products), ("store", stores)):
+        key = f"{kind}_id"
+        known = dimension.select(key).where(F.col(key).isNotNull())
+        written = sales.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("sale_rows"))
+        unknown = join_dimension(written, known, key, "left_anti").withColumnRenamed(key, "written_id")
+        matches = one_edit_matches(unknown, known.withColumnRenamed(key, "catalogue_id"))
+        found.append(unknown.join(matches, "written_id").select(
+            F.lit(kind).alias("id_kind"), "written_id", "catalogue_id", "sale_rows"))
+    return found[0].union(found[1])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tillflow.plans.reports_sql import CLEAN_PRODUCTS, CLEAN_STORES, CLEAN_TRANSACTIONS, SALES_WITH_PRODUCTS
+from tillflow.plans.reports_sql import CLEAN_PRODUCTS, CLEAN_STORES, CLEAN_TRANSACTIONS, ENRICHED_SALES, SALES_WITH_PRODUCTS
 from tillflow.plans.reports_sql import _decimal_expr
 
 WEEKLY_CATEGORY_TREND = f"""
@@ -86,3 +86,32 @@ JOIN ({CLEAN_PRODUCTS}) p ON p.product_id = ip.proper
 JOIN ({CLEAN_STORES}) st ON st.store_id = ist.proper
 WHERE ip.proper <> s.product_id OR ist.proper <> s.store_id
 """
+
+REVENUE_CUBE = f"""
+WITH e AS (SELECT *, CAST(year(transaction_date) AS INTEGER) AS year,
+                  CAST(month(transaction_date) AS INTEGER) AS month FROM ({ENRICHED_SALES}))
+SELECT location, category, year, month, GROUPING(location) = 1, GROUPING(category) = 1, GROUPING(year) = 1,
+       COUNT(*), CAST(SUM(quantity) AS DOUBLE), CAST(SUM(quantity * price) AS DOUBLE)
+FROM e GROUP BY GROUPING SETS ((location, category, year, month), (location, category), (location, year, month),
+                               (category, year, month), (location), (category), (year, month), ())
+"""
+
+ROLLING_REVENUE_28_DAYS = f"""
+WITH d AS (SELECT store_id, transaction_date, SUM(quantity * price) AS r
+           FROM ({SALES_WITH_PRODUCTS}) WHERE transaction_date IS NOT NULL GROUP BY 1, 2)
+SELECT d.store_id, d.transaction_date, CAST(SUM(p.r) AS DOUBLE) AS revenue_28_days
+FROM d JOIN d p ON p.store_id IS NOT DISTINCT FROM d.store_id
+               AND p.transaction_date BETWEEN d.transaction_date - 27 AND d.transaction_date
+GROUP BY 1, 2
+"""
+
+
+def mistyped_ids_sql(sales: str) -> str:
+    """Ids in ``sales`` one edit away from exactly one catalogue id, by comparing all pairs."""
+    kinds = [f"""
+SELECT '{kind}' AS id_kind, w.id AS written_id, MIN(c.id) AS catalogue_id, ANY_VALUE(w.n) AS sale_rows
+FROM (SELECT {kind}_id AS id, COUNT(*) AS n FROM ({sales}) GROUP BY 1) w
+JOIN (SELECT {kind}_id AS id FROM ({known})) c ON levenshtein(w.id, c.id) = 1
+WHERE w.id NOT IN (SELECT {kind}_id FROM ({known}) WHERE {kind}_id IS NOT NULL)
+GROUP BY w.id HAVING COUNT(*) = 1""" for kind, known in (("product", CLEAN_PRODUCTS), ("store", CLEAN_STORES))]
+    return " UNION ALL ".join(kinds)
