@@ -80,6 +80,14 @@ def test_documents_that_share_many_lines_count_one_by_one(spark, work):
     assert clean(spark.createDataFrame(rows, SCHEMA), work()).count() == 0
 
 
+def test_copies_do_not_change_which_lines_are_common(spark, work):
+    menu = "Home and news and weather and sport and contact"
+    rows = [(i, f"{menu}\nown {chr(97 + i) * 4} line", "a", None) for i in range(20)]
+    rows += [(100 + i, "a text with many copies", "a", None) for i in range(3000)]
+    lost = {r["doc_id"]: r["lost_words"] for r in judge(spark.createDataFrame(rows, SCHEMA), work()).collect()}
+    assert all(lost[i] == (9 if i < 100 else 0) for i in lost)
+
+
 def test_lines_without_letters_are_common_only_when_equal(spark, work):
     numbers = [" ".join(str(100 * i + k) for k in range(12)) for i in range(20)]
     rows = [(i, f"{line}\n--- 1 ---", "a", None) for i, line in enumerate(numbers)]
@@ -231,6 +239,31 @@ def test_tokens_are_counted_and_decode_to_the_text(docs):
     back = decode(encode(docs, path), path).select("doc_id", "decoded", F.size("tokens").alias("n")).collect()
     assert {r["doc_id"]: r["decoded"] for r in back} == texts
     assert {r["doc_id"]: r["n"] for r in back} == counts
+    both = encode(docs, path, decoded="extra").select("doc_id", "extra").collect()
+    assert {r["doc_id"]: r["extra"] for r in both} == texts
+
+
+def test_texts_without_spaces_are_cut_only_where_no_piece_goes_on(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    vocabulary = load_vocabulary(path)
+    pieces = dict(zip(vocabulary.pieces, vocabulary.scores))
+    rng = random.Random(6)
+    texts = ["".join(rng.choices("日本語中国的是人, a1/é", k=3000)), "".join(rng.choices("theanrqxz_", k=2000)),
+             "".join(chr(0x4E00 + rng.randrange(5000)) for _ in range(300_000))]
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], SCHEMA)
+    counts = {r["doc_id"]: r["n_tokens"] for r in count_tokens(docs, path).collect()}
+    assert [counts[0], counts[1]] == [plain_tokens(t, pieces, vocabulary.unknown_score) for t in texts[:2]]
+    found = encode(docs, path, decoded="decoded").select("doc_id", "decoded", F.size("tokens").alias("n")).collect()
+    assert {r["doc_id"]: (r["decoded"], r["n"]) for r in found} == {i: (t, counts[i]) for i, t in enumerate(texts)}
+
+
+def test_columns_with_any_names_are_kept(docs, work):
+    names = ["name", "pool", "row", "lost_lines", "text_key", "places", "_size", "line"]
+    more = docs.select("*", *(F.lit(n).alias(n) for n in names))
+    results = {"mixed": mix_sources(more), "clean": clean(more, work()), "cut": remove_repeats(more, work())}
+    for result in results.values():
+        assert result.columns[:len(more.columns)] == more.columns
+        assert {tuple(r) for r in result.select(names).distinct().collect()} == {tuple(names)}
 
 
 def test_empty_tables(nothing, work):

@@ -190,25 +190,27 @@ class Decoder:
             None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data)]).cast(pa.large_string()).cast(pa.string())
 
 
-def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: str, decoded: str | None = None) -> DataFrame:
     """Add the column ``tokens`` with the token ids of ``text``; a NULL or empty text has none.
 
     ``vocabulary`` is the path of a SentencePiece model file, which is read
-    in the driver. Any column ``tokens`` is replaced.
+    in the driver. Any column ``tokens`` is replaced. If ``decoded`` names a
+    column, it gets the text that the tokens stand for, from the same task.
     """
     loaded = load_vocabulary(vocabulary)
-    pieces = Pieces(loaded)
-    kept = docs.drop("tokens")
-    names = kept.columns
+    pieces, decoder = Pieces(loaded), Decoder(loaded) if decoded else None
+    texts = [StructField(decoded, StringType())] if decoded else []
+    kept = docs.drop("tokens", *(field.name for field in texts))
+    schema = StructType([*kept.schema.fields, StructField("tokens", ArrayType(IntegerType())), *texts])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in W.chunks(batch["text"], CHUNK_BYTES):
-                part = batch.slice(chunk.start, len(chunk))
-                yield pa.RecordBatch.from_arrays([*part.columns, encode_chunk(chunk, loaded, pieces)],
-                                                 [*names, "tokens"])
+                tokens = encode_chunk(chunk, loaded, pieces)
+                found = [tokens, decoder.decode(tokens)] if decoder else [tokens]
+                yield pa.RecordBatch.from_arrays([*batch.slice(chunk.start, len(chunk)).columns, *found], schema.names)
 
-    return kept.mapInArrow(run, StructType([*kept.schema.fields, StructField("tokens", ArrayType(IntegerType()))]))
+    return kept.mapInArrow(run, schema)
 
 
 def decode(encoded: DataFrame, vocabulary: str, column: str = "decoded") -> DataFrame:

@@ -79,7 +79,10 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     """
     docs = docs.drop("slot", "place")
     bytes_ = F.col(size) if size else F.octet_length("text")
-    sized = docs.select("*", F.greatest(F.coalesce(bytes_.cast("long"), F.lit(0)), F.lit(1)).alias("_size"))
+    key = F.xxhash64(F.lit(seed), "doc_id", *(["text"] if "text" in docs.columns else []))
+    # All columns travel as one, so that none can be mistaken for another.
+    sized = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "source", key.alias("_key"),
+                        F.greatest(F.coalesce(bytes_.cast("long"), F.lit(0)), F.lit(1)).alias("_size"))
     by_source = sized.groupBy("source").agg(F.sum("_size").alias("size"))
     groups = 0
     if weights is None:
@@ -126,11 +129,9 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
         "pool int, _inner long, slot long"))
 
     # Documents before each one in its source: counted within runs of bounded length, then over the runs.
-    key = F.xxhash64(F.lit(seed), "doc_id", *(["text"] if "text" in docs.columns else []))
     dealt = pooled(sized)
     rows = dealt.groupBy("pool").agg(F.ceil(F.count(F.lit(1)) / RUN_ROWS).alias("_runs"))
-    dealt = (dealt.join(F.broadcast(rows), "pool").withColumn("_key", key)
-             .withColumn("_run", F.pmod("_key", "_runs")))
+    dealt = dealt.join(F.broadcast(rows), "pool").withColumn("_run", F.pmod("_key", "_runs"))
     up_to = Window.unboundedPreceding, Window.currentRow
     own = ["pool", "_unit"]
     runs = (dealt.groupBy(*own, "_run").agg(F.sum("_size").alias("n"))
@@ -145,4 +146,4 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
         placed = placed.join(inner, [*own, "_block"], "left").withColumn("_inner", F.coalesce("_inner", "_block"))
     else:
         placed = placed.withColumn("_inner", F.col("_block"))
-    return placed.join(plan, ["pool", "_inner"]).select(*docs.columns, "slot", "place")
+    return placed.join(plan, ["pool", "_inner"]).select("row.*", "slot", "place")

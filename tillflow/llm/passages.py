@@ -166,10 +166,10 @@ def repeated_runs(docs: DataFrame, work_dir: str) -> DataFrame:
     return _find(texts.join(hits, "doc_id"), _extend, buckets, False, f"{work_dir}/repeats")
 
 
-def _cut(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], names: list[str], places: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part, chunk, words in _chunks(batch):
-            runs = part["places"].fill_null([])
+            runs = part[places].fill_null([])
             begins = runs.flatten().to_numpy() + np.repeat(words.first[:-1], runs.value_lengths().to_numpy())
             removed = W.covered(int(words.first[-1]) + WINDOW, begins, WINDOW)[:int(words.first[-1])]
             # A removed word goes with the space after it.
@@ -198,7 +198,10 @@ def remove_repeats(docs: DataFrame, work_dir: str) -> DataFrame:
     fewer than ``WINDOW`` words and rows without an id stay as they are. A NULL
     text becomes an empty one. ``work_dir`` is a new folder for what the steps find.
     """
-    kept = docs.drop("n_words", "n_removed", "places")
+    kept = docs.drop("n_words", "n_removed")
+    places = "places"
+    while places in kept.columns:
+        places += "_"
     schema = StructType([*kept.schema.fields, StructField("n_words", LongType()), StructField("n_removed", LongType())])
-    return kept.join(repeated_runs(docs, work_dir), "doc_id", "left").mapInArrow(
-        partial(_cut, names=schema.names), schema)
+    runs = repeated_runs(docs, work_dir).withColumnRenamed("places", places)
+    return kept.join(runs, "doc_id", "left").mapInArrow(partial(_cut, names=schema.names, places=places), schema)

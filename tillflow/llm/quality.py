@@ -126,11 +126,12 @@ def text_profiles(docs: DataFrame) -> DataFrame:
 def common_lines(profiles: DataFrame, share: float = COMMON_SHARE, documents: int = COMMON_DOCUMENTS) -> DataFrame:
     """For every row that has common lines: ``row``, their numbers ``lost_lines`` and their ``lost_words``.
 
-    Rows with the same ``_text`` are copies and count once.
+    Rows with the same ``_text`` are copies and count once, as documents that
+    hold a line and as documents of the source.
     """
     lines = (profiles.select("row", "source", "_text", F.inline(F.arrays_zip(*_LINES)))
              .withColumn("line", F.xxhash64("source", "line_key")))
-    sizes = profiles.groupBy("source").agg(F.count(F.lit(1)).alias("total"))
+    sizes = profiles.groupBy("source").agg(F.count_distinct("_text").alias("total"))
     common = (lines.groupBy("source", "line", "_text").agg(F.lit(1).alias("one"))
               .groupBy("source", "line").agg(F.count(F.lit(1)).alias("n"))
               .where(F.col("n") >= documents)
@@ -147,7 +148,8 @@ def judge(docs: DataFrame, work_dir: str, min_left: float = MIN_LEFT) -> DataFra
     same names as: the counts of :func:`text_profiles`; ``lost_words`` and
     ``lost_lines``, the words and numbers of its common lines;
     ``base_failed``, too short or too repetitive by itself; ``kept``. A NULL
-    or empty text fails. A NULL source is a source like any other.
+    or empty text fails. A NULL source is a source like any other. ``source``
+    and any columns ``row`` and ``_text`` are not returned.
     ``work_dir`` is a new folder for the text profiles.
     """
     others = [c for c in docs.columns if c not in ("source", "text", "row", "_text")]
@@ -172,9 +174,12 @@ def clean(docs: DataFrame, work_dir: str) -> DataFrame:
     key = F.xxhash64("source", "text").alias("text_key")
     verdicts = (judge(docs.select("source", "text", key), work_dir).where("kept")
                 .groupBy("text_key").agg(F.first("lost_lines").alias("lost_lines")))
-    lines = F.filter(F.split("text", "\n"), lambda _, at: ~F.array_contains("lost_lines", at.cast("long")))
-    text = F.when(F.col("lost_lines").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))
-    kept = docs.select("*", key).join(verdicts, "text_key").withColumn("text", text)
+    text = F.col("row.text")
+    lines = F.filter(F.split(text, "\n"), lambda _, at: ~F.array_contains("lost_lines", at.cast("long")))
+    text = F.when(F.col("lost_lines").isNull(), text).otherwise(F.array_join(lines, "\n"))
+    changed = {"text": text}
     if "n_chars" in docs.columns:
-        kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return kept.select(*docs.columns)
+        changed["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
+    # All columns travel as one, so that none can be mistaken for another.
+    return (docs.select(F.struct(*docs.columns).alias("row"), key).join(verdicts, "text_key")
+            .select(*(changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns)))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm import toxicity
-from tillflow.llm.encoding import decode, encode
+from tillflow.llm.encoding import encode
 from tillflow.llm.html import extract_text
 from tillflow.llm.minhash import group_near_copies
 from tillflow.llm.mixing import mix_sources
@@ -83,9 +83,9 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The token ids of every document, and whether they decode to exactly its text."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    back = decode(encode(docs, vocabulary_path()), vocabulary_path())
-    return back.select("doc_id", F.size("tokens").alias("n_tokens"), "tokens",
-                       (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("decodes_exactly"))
+    return encode(docs, vocabulary_path(), decoded="decoded").select(
+        "doc_id", F.size("tokens").alias("n_tokens"), "tokens",
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("decodes_exactly"))
 
 
 def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

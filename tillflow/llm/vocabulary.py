@@ -8,7 +8,8 @@ a piece becomes one token for each of its bytes.
 
 No piece goes from a letter to a following space, so a text can be cut before
 each run of spaces. Texts repeat such units a lot, and every distinct unit of
-a chunk is worked on only once.
+a chunk is worked on only once. Long units, as in texts without spaces, are
+also cut between two characters that follow one another in no piece.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ UNKNOWN_PENALTY = 10.0
 # offset turns a rank into one; the offset keeps a split from ever beating the whole piece.
 RANK_OFFSET = 1_000
 SPACE = 32
+# Units of more bytes are cut between characters as well.
+LONG_UNIT = 64
 
 
 @dataclass
@@ -38,6 +41,7 @@ class Vocabulary:
     scores: np.ndarray
     byte_ids: np.ndarray
     alone: np.ndarray  # ASCII characters that no longer piece holds: a text can be cut around them
+    pairs: np.ndarray  # characters that follow one another in a piece, two in a number, sorted
 
     @property
     def unknown_score(self) -> float:
@@ -68,7 +72,10 @@ def load_vocabulary(path: str) -> Vocabulary:
     for piece in pieces:
         if len(piece) > 1:
             alone[list(piece)] = False
-    return Vocabulary(pieces, np.array(usable, np.int32), scores, byte_ids, alone)
+    texts = {a + b for piece in pieces for text in [piece.decode()] for a, b in zip(text, text[1:])}
+    codes = np.frombuffer("".join(sorted(texts)).encode("utf-32-le"), np.uint32).astype(np.uint64).reshape(-1, 2)
+    pairs = np.sort(codes[:, 0] << np.uint64(32) | codes[:, 1])
+    return Vocabulary(pieces, np.array(usable, np.int32), scores, byte_ids, alone, pairs)
 
 
 @dataclass
@@ -82,6 +89,20 @@ class Units:
     first: np.ndarray  # index in ``which`` where each text begins; one more entry closes the last text
 
 
+def _inner_cuts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    # Where long units can be cut between characters that no piece joins.
+    long = np.flatnonzero(ends - starts > LONG_UNIT)
+    cuts = [np.zeros(0, np.int64)]
+    for start, end in zip(starts[long].tolist(), ends[long].tolist()):
+        part = data[start:end]
+        at = np.flatnonzero(char_lengths(part))
+        codes = np.frombuffer(part.tobytes().decode().encode("utf-32-le"), np.uint32).astype(np.uint64)
+        found = codes[:-1] << np.uint64(32) | codes[1:]
+        place = np.minimum(np.searchsorted(pairs, found), len(pairs) - 1)
+        cuts.append(start + at[1:][pairs[place] != found])
+    return np.concatenate(cuts)
+
+
 def units(chunk: W.Chunk, vocabulary: Vocabulary) -> Units:
     """Cut the texts of a chunk into units; an empty text has none."""
     filled = np.diff(chunk.offsets) > 0
@@ -93,6 +114,9 @@ def units(chunk: W.Chunk, vocabulary: Vocabulary) -> Units:
     begins[1:] |= cut[:-1]
     begins[offsets[:-1][filled]] = True
     starts = np.flatnonzero(begins)
+    cuts = _inner_cuts(data, starts, np.append(starts[1:], len(data)), vocabulary.pairs)
+    if len(cuts):
+        starts = np.sort(np.append(starts, cuts))
     ends = np.append(starts[1:], len(data))
     spans = W.Spans(starts, ends, np.searchsorted(starts, offsets))
     _, found, which = np.unique(W.hashes(W.Chunk(0, 0, data, offsets), spans), return_index=True, return_inverse=True)
