@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from tillflow.llm import words as W
 from tillflow.llm.vocabulary import Units, Vocabulary, char_lengths, load_vocabulary, units
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 
 def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
