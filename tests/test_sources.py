@@ -116,3 +116,10 @@ def test_large_csv_file_is_split_unless_values_span_lines(spark):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_typed_csv_takes_no_infinity_for_a_number(spark, tmp_path):
+    path = tmp_path / "numbers.csv"
+    path.write_text("price\nInfinity\n-infinity\nNaN\n1e2\n")
+    found = read_csv_typed(spark, str(path), StructType([StructField("price", DoubleType())])).collect()
+    assert [str(r["price"]) for r in found] == ["None", "None", "nan", "100.0"]

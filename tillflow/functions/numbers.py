@@ -44,11 +44,12 @@ def parse_decimal(text: Column | str, precision: int, scale: int) -> Column:
     return F.when(col.rlike(NUMBER_TEXT), value)
 
 
-def parse_float(text: Column | str, data_type: DataType | None = None) -> Column:
-    """Floating-point value of numeric text, NaN or Infinity; otherwise NULL."""
+def parse_float(text: Column | str, data_type: DataType | None = None, infinity: bool = True) -> Column:
+    """Floating-point value of numeric text or NaN, and of Infinity if ``infinity`` is set; otherwise NULL."""
     col = _col(text)
-    target = data_type or FloatType()
-    return F.when(col.rlike(FLOAT_TEXT), F.trim(col).try_cast(target))
+    value = F.trim(col).try_cast(data_type or FloatType())
+    accepted = col.rlike(FLOAT_TEXT)
+    return F.when(accepted if infinity else accepted & ~F.lower(col).contains("infinity"), value)
 
 
 def is_float_text(text: Column | str) -> Column:

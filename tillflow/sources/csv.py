@@ -32,9 +32,13 @@ def read_csv_raw(spark: SparkSession, path: str, multiline: bool = True) -> Data
         "inferSchema", "false").csv(path)
 
 
-def read_csv_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one named table from a folder of header CSV exports, ``<name>.csv`` each."""
-    return read_csv_raw(spark, f"{folder.rstrip('/')}/{name}.csv")
+def read_csv_table(spark: SparkSession, folder: str, name: str, multiline: bool = True) -> DataFrame:
+    """Read one named table from a folder of header CSV exports, ``<name>.csv`` each.
+
+    Exports without line breaks in their values are read by several tasks per
+    file if ``multiline`` is off.
+    """
+    return read_csv_raw(spark, f"{folder.rstrip('/')}/{name}.csv", multiline)
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType,
@@ -55,8 +59,8 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType,
             .option("dateFormat", date_format)
             .schema(as_text)
             .csv(path))
-    return rows.select(*[parse_float(f.name, f.dataType).alias(f.name) if isinstance(f.dataType, numbers)
-                         else f.name for f in schema])
+    return rows.select(*[parse_float(f.name, f.dataType, infinity=False).alias(f.name)
+                         if isinstance(f.dataType, numbers) else f.name for f in schema])
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str], multiline: bool = True) -> DataFrame:
