@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-import re
+import json
+import time
+from functools import reduce
 
 import numpy as np
 import pytest
 
 from tillflow.llm import toxicity
-from tillflow.llm.html import extract_text, fold, infer, main_text, wrappers
+from tillflow.llm.html import align, extract_text, main_text, tokens, tree, wrappers
 from tillflow.llm.neighbours import chi_square_quantile, nearest_neighbours
+from tillflow.session import work_folder
 
 
 def page(i: int, links: int, notice: bool, body: str) -> str:
@@ -26,30 +29,68 @@ def test_article_text(spark):
     rows = [(i, f"http://host/{i}", page(i, 1 + i % 4, i % 2 == 0, body)) for i in range(12)]
     rows += [(20, None, None), (21, "x", ""), (22, "http://host/a", "<p>plain text"), (23, "http://host/b", rows[0][2][:-60])]
     got = {r["page_id"]: r["text"] for r in extract_text(
-        spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+        spark.createDataFrame(rows, "page_id int, url string, html string"), work_folder(spark, "pages")).collect()}
     want = "Head & line One bold word next open end a b"
     assert got == {**dict.fromkeys(range(12), want), 20: "", 21: "", 22: "plain text", 23: want}
-    assert extract_text(spark.createDataFrame([], "page_id int, url string, html string")).count() == 0
+    empty = spark.createDataFrame([], "page_id int, url string, html string")
+    assert extract_text(empty, work_folder(spark, "pages")).count() == 0
 
 
-def test_wrapper_has_optional_and_repeated_groups():
-    assert fold(list("abababc")) == ["(?:ab)+", "c"]
-    wrapper = "".join(infer([fold(list("<abab>")), fold(list("<ab!>"))]))
-    assert "!" in wrapper and ")?" in wrapper
-    assert main_text("<main><p>x</p></main>", "(?:<nope>)+") == "x"
+def wrapper_of(*pages: str) -> str:
+    return json.dumps(reduce(align, (tree(tokens(p)) for p in pages)))
 
 
-def test_wrapper_that_ends_outside_an_article_is_not_used():
-    # Hosts with several kinds of article elements get wrappers in which every part is optional.
-    wrapper = "(?:<nav>)?(?:</nav>)?(?:<article>)?(?:<article\\.post>)?"
-    assert main_text("", wrapper) == ""
-    assert main_text("<nav></nav><p>a</p><p>b</p>", wrapper) == "a b"
-    assert main_text("<nav></nav><p>a</p><article class='post'>b</article>", wrapper) == "b"
+def plain_page(i: int) -> tuple[str, str]:
+    """A made-up page without article and main elements, and the text of its article."""
+    body = [f"Paragraph {k} of {i}." for k in range(1 + i % 5)]
+    parts = [f"<p>{x}</p>" for x in body]
+    if i % 3 == 0:
+        body.insert(1, f"quote {i}")
+        parts.insert(1, f"<blockquote>quote {i}</blockquote>")
+    notice = "<div class='box'>We changed our terms</div>" * (i % 2)
+    return (f"<body class='page-{i}'><div class='top'>Site name</div><div class='links'><a href='/'>Home</a> | "
+            f"<a href='/x'>About</a></div>{notice}<div class='text' id='post-{i}'><h1>Head {i}</h1>{''.join(parts)}"
+            f"<div class='hint'>Tell your friends</div></div><div class='side'>Read {i + 1}</div>"
+            "<div class='end'>All rights reserved</div></body>", " ".join([f"Head {i}", *body]))
 
 
-def test_long_menu_without_an_article_is_matched_at_once():
-    menu = "<li>x</li>" * 400
-    assert main_text(f"<ul>{menu}</ul>", "<ul>(?:(?:<li>#</li>)+(?:<b>)?)+</ul><article>") == "x " * 399 + "x"
+def test_wrapper_has_slots_and_optional_and_repeated_groups():
+    # first children, group of the children that differ, last children
+    _, first, group, last, _ = json.loads(wrapper_of("<h1>a</h1><p>x</p><hr><div>end</div>",
+                                                     "<h1>b</h1><p>y</p><p>z</p><ul><li>1</ul><div>end</div>"))
+    assert [x[0] for x in first] == ["h1", "p"] and [x[0] for x in last] == ["div"]
+    assert {k: x[4] for k, x in group.items()} == {"p": False, "ul": False}
+    assert first[0][1][0][1] == 0 and last[0][1][0][1] != 0 and last[0][1][0][3] == 2
+    group = json.loads(wrapper_of("<h1>a</h1>", "<p>x</p><p>y</p>"))[2]
+    assert {k: x[4] for k, x in group.items()} == {"h1": False, "p": True}
+
+
+def test_wrapper_finds_the_article_of_pages_without_article_elements(spark):
+    rows = [(i, f"http://plain/{i}", plain_page(i)[0], i) for i in range(80)]
+    table = spark.createDataFrame(rows, "page_id int, url string, html string, host int")
+    got = {r["page_id"]: r["text"] for r in extract_text(table, work_folder(spark, "pages")).where("host = page_id").collect()}
+    assert got == {i: plain_page(i)[1] for i in range(80)}
+    assert main_text(plain_page(1)[0], None) != plain_page(1)[1]
+
+
+def test_site_headers_are_left_out():
+    for part in ("<header>Site name</header>", "<div class='header'>Site name</div>", "<div class='site-info'>Site</div>"):
+        assert main_text(f"<main>{part}<p>text</p></main>", None) == "text"
+        assert main_text(f"{part}<p>text</p>", None) == "text"
+    assert main_text("<article><header><h1>Head</h1> by me</header><p>text</p></article>", None) == "Head by me text"
+
+
+def test_copies_of_an_article_are_not_taken_for_the_template():
+    pages = [f"<nav>menu {i}</nav><div><p>the same text</p></div>" for i in range(5)]
+    assert main_text(pages[0], wrapper_of(*pages)) == "the same text"
+
+
+def test_time_grows_with_the_length_of_a_page():
+    start = time.monotonic()
+    for part in ("<div><p>x", "<div class='ad'><i>x</i>", "<section><div>x</div>", "<li>x", "</p><main>x"):
+        page = part * 20_000
+        main_text(page, wrapper_of(page, page + "<p>y"))
+    assert time.monotonic() - start < 30
 
 
 def test_layout_around_an_article_is_not_an_aside():
@@ -67,17 +108,16 @@ def test_all_articles_and_no_single_words_of_names():
     link = "<a class='article-link article'>link</a>"
     assert main_text(f"{link}<article>{parts}</article>", None) == "Head body"
     several = f"<main>{link}<article>one</article><article>two</article><article class='comment'>me</article></main>"
-    assert main_text(several, None) == main_text(several, "<main>.*?<article>") == "one two"
+    assert main_text(several, None) == main_text(several, wrapper_of(several, "<main><article>x</article></main>")) == "one two"
     assert main_text(f"{link}<div class='article'>one</div><div class='article'>two</div>", None) == "one two"
 
 
 def test_numbered_pages_of_a_host_share_one_wrapper(spark):
-    rows = [(f"http://host/{i}", f"<body class='page page-{i}'>{'<p>x</p><hr>' * (i % 50)}<article id='post-{i}'>text</article>")
+    rows = [(f"http://host/{i}", f"<body class='page page-{i}'>{'<p>x</p><hr>' * (i % 50)}<article id='post-{i}'>text {i}</article>")
             for i in range(1100)]
     found = wrappers(spark.createDataFrame(rows, "url string, html string")).collect()
     assert [r["host"] for r in found] == ["host"]
-    assert len(found[0]["wrapper"]) < 100 and not re.search(r"\d", found[0]["wrapper"])
-    assert all(re.match(found[0]["wrapper"], f"<body.page>{'<p>#</p><hr>' * i}<article>") for i in range(50))
+    assert len(found[0]["wrapper"]) < 300 and "post" not in found[0]["wrapper"]
 
 
 def test_neighbours(spark):

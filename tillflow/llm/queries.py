@@ -65,7 +65,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article text of every web page."""
     pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
-    return extract_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+    return extract_text(pages, work_folder(spark, "pages")).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
