@@ -357,17 +357,20 @@ def wrappers(pages: DataFrame) -> DataFrame:
         merged = reduce(align, map(json.loads, sorted(rows["wrapper"])))
         return rows[:1].assign(wrapper=json.dumps(merged, separators=(",", ":")), pages=rows["pages"].sum())
 
-    merged = (pages.where("html <> ''").select(_host("url").alias("host"), "html")
-              .mapInArrow(trees, "host string, wrapper string").distinct()
+    hosts = pages.where("html <> ''").select(_host("url").alias("host"), "html")
+    # A host is dealt to parts by its number of pages, and these to fewer parts again until one is left.
+    sizes = hosts.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / PARTS).alias("parts"))
+    most = sizes.agg(F.max("parts")).first()[0] or 1
+    merged = (hosts.mapInArrow(trees, "host string, wrapper string").distinct()
               .select("host", "wrapper", F.xxhash64("wrapper").alias("part"), F.lit(1).cast("long").alias("pages")))
-    # Enough rounds for a host that has all pages.
-    parts, n = 1, pages.count()
-    while parts * PARTS < n:
-        parts *= PARTS
-    while parts:
-        merged = (merged.withColumn("part", F.pmod("part", F.lit(parts))).groupBy("host", "part")
-                  .applyInPandas(merge, "host string, wrapper string, part long, pages long"))
-        parts //= PARTS
+    merged = join_dimension(merged, sizes, "host").select("host", "wrapper", "part", "pages", "parts")
+    while True:
+        merged = (merged.withColumn("part", F.pmod("part", "parts")).groupBy("host", "part")
+                  .applyInPandas(merge, "host string, wrapper string, part long, pages long, parts long"))
+        if most == 1:
+            break
+        most = -(-most // PARTS)
+        merged = merged.withColumn("parts", F.ceil(F.col("parts") / PARTS))
     return merged.where("pages > 1").select("host", "wrapper")
 
 
