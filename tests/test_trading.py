@@ -20,6 +20,7 @@ CASES = [
     (trading.silent_store_days, sql.SILENT_STORE_DAYS),
     (trading.sales_reconciliation, sql.SALES_RECONCILIATION),
     (trading.recovered_sales, sql.RECOVERED_SALES),
+    (trading.product_abc_classes, sql.PRODUCT_ABC_CLASSES),
 ]
 
 
@@ -87,3 +88,17 @@ def test_sale_with_differently_written_ids_is_recovered(spark, shop):
 def test_top_products_rank_by_revenue(spark, shop):
     found = trading.top_products_by_store(spark, shop).select("store_id", "rank", "product_id", "total_revenue")
     assert _rows(found, "store_id", "rank") == [("s1", 1, "p1", 30.0), ("s2", 1, "p1", 50.0)]
+
+
+def test_classes_follow_the_revenue_ranked_before(spark):
+    # Made-up products with 80, 10, 5, 5 and 0 of 100 in revenue.
+    folder = work_folder(spark, "class-shop")
+    sales = [(f"t{i}", "s1", f"p{i}", "1", "2024-12-23", price) for i, price in enumerate(["5", "80", "10", "5", "0"])]
+    write_table(spark.createDataFrame(sales, "transaction_id string, store_id string, product_id string, "
+                                             "quantity string, transaction_date string, price string"),
+                f"{folder}/pos_transactions.parquet")
+    write_table(spark.createDataFrame([(f"p{i}", "tea", None) for i in range(5)],
+                                      "product_id string, product_name string, category string"),
+                f"{folder}/products.parquet")
+    found = trading.product_abc_classes(spark, folder).select("rank", "product_id", "cumulative_share", "abc_class")
+    assert _rows(found, "rank") == [(1, "p1", 0.8, "A"), (2, "p2", 0.9, "B"), (3, "p0", 0.95, "B"), (4, "p3", 1.0, "C")]

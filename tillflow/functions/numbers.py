@@ -38,9 +38,10 @@ def parse_decimal(text: Column | str, precision: int, scale: int) -> Column:
     col = _col(text)
     kind = DecimalType(precision, scale)
     # A decimal writes out every zero of an exponent, so extreme ones are settled by their size first.
+    exponent = col.contains("e") | col.contains("E")
     size = F.abs(F.trim(col).try_cast("double"))
-    value = (F.when(size < 10.0 ** -(scale + 2), F.lit(0).cast(kind))
-             .when(size < 10.0 ** (precision + 1), F.trim(col).try_cast(kind)))
+    value = (F.when(exponent & (size < 10.0 ** -(scale + 2)), F.lit(0).cast(kind))
+             .when(~exponent | (size < 10.0 ** (precision + 1)), F.trim(col).try_cast(kind)))
     return F.when(col.rlike(NUMBER_TEXT), value)
 
 

@@ -91,22 +91,23 @@ def first_by(order: Sequence[str]) -> list[Column]:
     return fields
 
 
-def _survivors(df: DataFrame, key: str, order: Sequence[str] | None, count: bool) -> DataFrame:
-    _require_columns(df, [key])
-    others = [c for c in df.columns if c != key]
+def _survivors(df: DataFrame, key: str, order: Sequence[str] | None, count: bool,
+               totals: Sequence[str] = ()) -> DataFrame:
+    _require_columns(df, [key, *totals])
+    others = [c for c in df.columns if c != key and c not in totals]
     order = list(order) if order is not None else others
     _require_columns(df, order)
     # Ordering columns already travel in the struct as sort fields; only the
     # remaining columns ride along as payload, so no value is shuffled twice.
     payload = [F.col(c).alias(f"_p_{c}") for c in others if c not in order]
     best = F.min(F.struct(*first_by(order), *payload)).alias("_best")
-    aggs = [best] + ([F.count(F.lit(1)).alias("_rows")] if count else [])
+    aggs = [best, *(F.sum(c).alias(c) for c in totals)] + ([F.count(F.lit(1)).alias("_rows")] if count else [])
     grouped = df.groupBy(key).agg(*aggs)
     position = {c: i for i, c in enumerate(order)}
     cols = []
     for c in df.columns:
-        if c == key:
-            cols.append(F.col(key))
+        if c == key or c in totals:
+            cols.append(F.col(c))
         elif c in position:
             cols.append(F.col(f"_best._v{position[c]}").alias(c))
         else:
@@ -116,14 +117,16 @@ def _survivors(df: DataFrame, key: str, order: Sequence[str] | None, count: bool
     return grouped.select(*cols)
 
 
-def dedup_by_key(df: DataFrame, key: str, order: Sequence[str] | None = None) -> DataFrame:
+def dedup_by_key(df: DataFrame, key: str, order: Sequence[str] | None = None,
+                 totals: Sequence[str] = ()) -> DataFrame:
     """Keep one whole row per key value; NULL keys count as one value.
 
     The survivor is the first row ordered by ``order`` (default: all other
     columns in table order), each ascending with NULLs last. Strings compare
     by code point. The result does not depend on row order or partitioning.
+    Columns named in ``totals`` are summed over all rows of the key instead.
     """
-    return _survivors(df, key, order, count=False)
+    return _survivors(df, key, order, count=False, totals=totals)
 
 
 def dedup_by_key_counted(df: DataFrame, key: str, order: Sequence[str] | None = None) -> DataFrame:

@@ -30,8 +30,8 @@ from tillflow.sources.sinks import write_table
 WRITERS = 8
 
 
-def _stored_category(category: F.Column) -> F.Column:
-    # Partition folders cannot tell empty text from NULL.
+def stored_category(category: F.Column) -> F.Column:
+    """A category as partition folders hold it: they cannot tell empty text from NULL."""
     return F.when(category != "", category)
 
 
@@ -54,7 +54,7 @@ def _affected(sales: DataFrame, stores: DataFrame, changed: DataFrame) -> DataFr
     known = join_dimension(sold, stores.select("store_id"), "store_id", "left_semi")
     return (known.select("categories", "transaction_date").distinct()
             .select(F.explode("categories").alias("category"), "transaction_date")
-            .withColumn("category", _stored_category(F.col("category"))).distinct())
+            .withColumn("category", stored_category(F.col("category"))).distinct())
 
 
 def _empty(emptied: DataFrame, dataset_dir: str) -> None:
@@ -73,6 +73,21 @@ def _empty(emptied: DataFrame, dataset_dir: str) -> None:
         list(pool.map(lambda folder: write_table(nothing, folder), folders))
 
 
+def replace_partitions(enriched: DataFrame, affected: DataFrame, dataset_dir: str, stage_dir: str) -> None:
+    """Give the ``affected`` partitions of the enriched dataset their rows of ``enriched``, and touch no others.
+
+    The content is first written to ``stage_dir``. A partition left without
+    rows becomes empty.
+    """
+    content = in_partitions(enriched.withColumn("category", stored_category(F.col("category"))), affected)
+    write_table(content.select(*ENRICHED_STORED_COLUMNS), stage_dir)
+    content = enriched.sparkSession.read.parquet(stage_dir)
+    filled = content.select(*PARTITION_COLUMNS).distinct()
+    matches = [affected[c].eqNullSafe(filled[c]) for c in PARTITION_COLUMNS]
+    _empty(affected.join(filled, matches, "left_anti"), dataset_dir)
+    write_table(content, dataset_dir, "parquet", PARTITION_COLUMNS, replace_partitions_only=True)
+
+
 def refresh_catalogue(sales: DataFrame, products: DataFrame, stores: DataFrame, dataset_dir: str,
                       state_dir: str) -> int | None:
     """Make the enriched dataset show the catalogue ``products``; return the number of its version.
@@ -96,12 +111,6 @@ def refresh_catalogue(sales: DataFrame, products: DataFrame, stores: DataFrame,
             return None
         write_table(_affected(sales, stores, changed), f"{state_dir}/partitions/run={run}")
         affected = spark.read.parquet(f"{state_dir}/partitions/run={run}")
-        content = in_partitions(enriched.withColumn("category", _stored_category(F.col("category"))), affected)
-        write_table(content.select(*ENRICHED_STORED_COLUMNS), f"{state_dir}/content/run={run}")
-        content = spark.read.parquet(f"{state_dir}/content/run={run}")
-        filled = content.select(*PARTITION_COLUMNS).distinct()
-        matches = [affected[c].eqNullSafe(filled[c]) for c in PARTITION_COLUMNS]
-        _empty(affected.join(filled, matches, "left_anti"), dataset_dir)
-        write_table(content, dataset_dir, "parquet", PARTITION_COLUMNS, replace_partitions_only=True)
+        replace_partitions(enriched, affected, dataset_dir, f"{state_dir}/content/run={run}")
     write_table(spark.createDataFrame([(run,)], "version int"), f"{state_dir}/files/run={run}")
     return run

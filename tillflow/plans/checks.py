@@ -21,6 +21,8 @@ from tillflow.sources.tables import DESCRIPTOR_TABLE, PRODUCTS_TABLE, SALES_TABL
 
 # Column of a stored dataset that counts how often each distinct row was received.
 COPIES = "_copies"
+# The same for the different rows of its unique keys that it was kept from, itself included.
+VARIANTS = "_variants"
 
 # The id columns checked for canonical UUID text, by table.
 ID_COLUMNS = {
@@ -60,31 +62,22 @@ def ingest_datasets(spark: SparkSession, folder: str, target_dir: str | None = N
     order, one row per key value is kept, NULL being one value; the survivor
     is the first row ordered by the other declared columns in position order,
     NULLs last. :func:`ingested_dataset` reads a stored dataset from
-    ``target_dir``, by default a new work folder. Each source is read once:
-    the counts come from the stored rows.
+    ``target_dir``, by default a new work folder. Each source is read and
+    written once: a stored row carries how many rows it stands for.
     """
     base = target_dir or work_folder(spark, "ingested")
     parts = []
     for name, spec in specs(spark, folder).items():
         path = f"{base}/{name}"
-        distinct_path = f"{base}/_distinct/{name}" if spec.unique_keys else path
-        copies = (declared_dataset(spark, folder, spec).groupBy(*spec.column_names)
-                  .agg(F.count(F.lit(1)).alias(COPIES)))
-        write_table(copies, distinct_path)
-        distinct = spark.read.parquet(distinct_path)
-        if spec.unique_keys:
-            kept = distinct.select(*spec.column_names)
-            for key in spec.unique_keys:
-                kept = dedup_by_key(kept, key)
-            write_table(kept, path)
-        rows = F.count(F.lit(1))
-        for metric, df, n in (("read", distinct, F.coalesce(F.sum(COPIES), F.lit(0))), ("distinct", distinct, rows),
-                              ("kept", spark.read.parquet(path), rows)):
-            parts.append(df.agg(n.alias("n")).select(F.lit(name).alias("dataset"), F.lit(metric).alias("metric"), "n"))
-    counts = _union(parts).groupBy("dataset").agg(
-        *[F.sum(F.when(F.col("metric") == m, F.col("n"))).cast("bigint").alias(m)
-          for m in ("read", "distinct", "kept")])
-    return counts.select(
+        kept = (declared_dataset(spark, folder, spec).groupBy(*spec.column_names)
+                .agg(F.count(F.lit(1)).alias(COPIES), F.lit(1).cast("long").alias(VARIANTS)))
+        for key in spec.unique_keys:
+            kept = dedup_by_key(kept, key, totals=[COPIES, VARIANTS])
+        write_table(kept, path)
+        total = [F.coalesce(F.sum(c), F.lit(0)).alias(m) for c, m in ((COPIES, "read"), (VARIANTS, "distinct"))]
+        parts.append(spark.read.parquet(path).agg(*total, F.count(F.lit(1)).alias("kept"))
+                     .select(F.lit(name).alias("dataset"), "*"))
+    return _union(parts).select(
         "dataset",
         F.col("read").alias("rows_read"),
         (F.col("read") - F.col("distinct")).alias("exact_duplicates_removed"),

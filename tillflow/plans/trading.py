@@ -27,6 +27,8 @@ SIX = SALES_SPEC.column_names
 
 # Products listed per store.
 TOP_PRODUCTS = 10
+# Products ranked before an A product bring less than this share of the revenue, in percent; then the same for B.
+CLASS_A_PERCENT, CLASS_B_PERCENT = 80, 95
 # A price is an outlier from this many times the typical price, or at most that fraction of it.
 OUTLIER_FACTOR = 5
 
@@ -206,6 +208,40 @@ def rolling_revenue_28_days(spark: SparkSession, folder: str) -> DataFrame:
                        F.sum("revenue").over(window).cast("double").alias("revenue_28_days"))
 
 
+def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Products ranked by revenue, in class A, B or C by the share that those ranked before them bring.
+
+    Products are ranked within bands of nearly equal revenue, which start from
+    the totals of the bands above them. So no task ranks the whole catalogue.
+    """
+    base = work_folder(spark, "abc-classes")
+    revenue = F.sum(F.col("quantity") * F.col("price")).cast("decimal(31,7)")
+    sold = (reports.clean_transactions(spark, folder).groupBy("product_id").agg(revenue.alias("revenue"))
+            .where(F.col("revenue") > 0))
+    known = join_dimension(sold, reports.clean_products(spark, folder), "product_id")
+    # Revenues of one band differ by one percent at most.
+    write_table(known.withColumn("band", F.floor(F.log(F.col("revenue").cast("double")) * 100)), f"{base}/products")
+    products = spark.read.parquet(f"{base}/products")
+
+    above = Window.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bands = (products.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.sum("revenue").alias("r"))
+             .select("band", F.coalesce(F.sum("n").over(above), F.lit(0)).alias("ranked_above"),
+                     F.coalesce(F.sum("r").over(above), F.lit(0)).alias("revenue_above"),
+                     F.sum("r").over(everything).cast("decimal(31,7)").alias("total")))
+    within = Window.partitionBy("band").orderBy(F.desc("revenue"), "product_id")
+    so_far = F.sum("revenue").over(within.rowsBetween(Window.unboundedPreceding, 0))
+    ranked = (join_dimension(products, bands, "band")
+              .withColumn("rank", F.col("ranked_above") + F.row_number().over(within))
+              .withColumn("reached", (F.col("revenue_above") + so_far).cast("decimal(31,7)")))
+    before = (F.col("reached") - F.col("revenue")) * 100
+    return ranked.select(
+        "rank", "product_id", "product_name", "category", F.col("revenue").cast("double").alias("total_revenue"),
+        (F.col("reached").cast("double") / F.col("total").cast("double")).alias("cumulative_share"),
+        F.when(before < F.col("total") * CLASS_A_PERCENT, "A").when(before < F.col("total") * CLASS_B_PERCENT, "B")
+        .otherwise("C").alias("abc_class"))
+
+
 def mistyped_ids(sales: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
     """Unknown product and store ids that are one typing error away from exactly one catalogue id.
 

@@ -105,6 +105,19 @@ FROM d JOIN d p ON p.store_id IS NOT DISTINCT FROM d.store_id
 GROUP BY 1, 2
 """
 
+PRODUCT_ABC_CLASSES = f"""
+WITH p AS (SELECT product_id, product_name, category, SUM(quantity * price) AS r
+           FROM ({SALES_WITH_PRODUCTS}) GROUP BY 1, 2, 3),
+c AS (SELECT *, row_number() OVER (ORDER BY r DESC, product_id) AS rank, SUM(r) OVER () AS total,
+             SUM(r) OVER (ORDER BY r DESC, product_id ROWS UNBOUNDED PRECEDING) AS reached
+      FROM p WHERE r > 0)
+SELECT rank, product_id, product_name, category, CAST(r AS DOUBLE) AS total_revenue,
+       CAST(reached AS DOUBLE) / CAST(total AS DOUBLE) AS cumulative_share,
+       CASE WHEN (reached - r) * 100 < total * 80 THEN 'A' WHEN (reached - r) * 100 < total * 95 THEN 'B'
+            ELSE 'C' END AS abc_class
+FROM c
+"""
+
 
 def mistyped_ids_sql(sales: str) -> str:
     """Ids in ``sales`` one edit away from exactly one catalogue id, by comparing all pairs."""
