@@ -13,6 +13,7 @@ from tillflow.plans import incremental, reports
 from tillflow.plans import publish_sql
 from tillflow.plans import reports_sql as sql
 from tillflow.session import work_folder
+from tillflow.sources.tables import UPLOAD_SCHEMA
 
 
 def arrivals(raw, parts):
@@ -50,6 +51,31 @@ def test_sales_load_in_one_run(spark, odd):
     assert_matches(incremental.loaded_sales(spark, state), odd, sql.CLEAN_TRANSACTIONS)
 
 
+def test_later_runs_open_only_files_that_landed_since(spark):
+    # Made-up lines; the second landing file repeats a line and brings one more part of an upload loaded before.
+    landing, state = work_folder(spark, "new only"), work_folder(spark, "new-only-state")
+
+    def land(*rows):
+        lines = [(i, "s", "p", "1", "2024-03-01", "2", file, None) for i, file in rows]
+        spark.createDataFrame(lines, UPLOAD_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+
+    def load():
+        unread = incremental.unread_uploads(spark, landing, state)
+        return len(unread.inputFiles()), incremental.load_uploads(spark, unread, state)
+
+    land(("t1", "a.csv"), ("t2", "a.csv"))
+    assert incremental.stage_sales_run(spark, incremental.unread_uploads(spark, landing, state), state)[0] == 0
+    assert load() == (1, 0)
+    assert load() == (0, None)
+    land(("t3", "a.csv"), ("t2", "b.csv"), ("t4", "b.csv"))
+    assert load() == (1, 1)
+    land(("t5", "a.csv"))
+    assert load() == (1, 2)
+    assert load() == (0, None)
+    sales = incremental.loaded_sales(spark, state).collect()
+    assert sorted(r["transaction_id"] for r in sales) == ["t1", "t2", "t4"]
+
+
 def _files_by_partition(path):
     local = path.replace("file:", "")
     out = {}

@@ -2,14 +2,15 @@
 
 State lives in plain Parquet folders under a state folder:
 
-* ``files/run=N`` lists the upload files run N loaded. Writing it is the
-  commit point of run N; a run whose file list is absent never happened.
+* ``files/run=N`` lists the upload files run N loaded, and the landing files
+  it read them from. Writing it is the commit point of run N; a run whose
+  file list is absent never happened.
 * ``sales/run=N`` holds the typed sales run N added (sales load), or
   ``lines/run=N`` the keys of the raw lines run N took in (partition refresh).
-* ``candidates/run=N`` holds the distinct new lines of run N before repeats
-  are removed.
-* ``stage/run=N`` and ``applied/run=N`` (partition refresh) hold the new
-  content of the partitions run N changes, and mark that it was applied.
+* ``candidates`` holds the distinct new lines of the latest run before
+  repeats are removed.
+* ``stage`` and ``applied/run=N`` (partition refresh) hold the new content of
+  the partitions that the latest run changes, and mark that it was applied.
 
 The next run number is one above the last committed run, so a run that
 stopped before its commit is redone under the same number and overwrites
@@ -20,6 +21,9 @@ repeat has the same sale-date text as the line it repeats, so both parse to
 the same sale day; the stored digests are therefore partitioned by sale day,
 and a run compares its new lines only with the digests of the days those
 lines fall on, not with every digest ever loaded.
+
+The landing folder keeps every file ever received. :func:`unread_uploads`
+lists it and opens only the files that no committed run has read.
 """
 
 from __future__ import annotations
@@ -36,15 +40,18 @@ from tillflow.plans import retail
 from tillflow.plans.publish import ENRICHED_STORED_COLUMNS, PARTITION_COLUMNS, read_enriched
 from tillflow.sources.descriptor import MONEY_TYPES, SALES_SPEC
 from tillflow.sources.sinks import write_table
+from tillflow.sources.tables import UPLOAD_SCHEMA
 
 SIX = SALES_SPEC.column_names
 
 
 # Largest number of distinct sale days whose digests a run selects by partition listing.
 PRUNE_MAX_DAYS = 10_000
+# Which upload files a run loaded, and from which landing files if it knows them.
+FILES_SCHEMA = "source_file string, landing_file string, run int"
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+def _read_or_none(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
     try:
         reader = spark.read.schema(schema) if schema is not None else spark.read
         return reader.parquet(path)
@@ -68,10 +75,39 @@ def _committed(df: DataFrame | None, last: int | None) -> DataFrame | None:
     return df.where(F.col("run") <= last)
 
 
+def _loaded_files(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    last = last_committed_run(spark, state_dir)
+    return _committed(_read_or_none(spark, f"{state_dir}/files", FILES_SCHEMA), last)
+
+
+def unread_uploads(spark: SparkSession, landing_dir: str, state_dir: str) -> DataFrame:
+    """Till lines of the Parquet files in ``landing_dir`` that no committed run has read.
+
+    Files already read are listed but not opened, so a run costs what is new.
+    ``landing_file`` names the file each line is from; the loads below record
+    it. A file must not change once it has landed.
+    """
+    # Only the names are asked for, so no content is read here.
+    landed = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(landing_dir)
+              .select("path", F.col("_metadata.file_path").alias("landing_file")))
+    loaded = _loaded_files(spark, state_dir)
+    if loaded is not None:
+        landed = join_dimension(landed, loaded.select("landing_file").distinct(), "landing_file", "left_anti")
+    paths = [r["path"] for r in landed.select("path").toLocalIterator()]
+    lines = spark.read.schema(UPLOAD_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], UPLOAD_SCHEMA)
+    return lines.withColumn("landing_file", F.col("_metadata.file_path") if paths else F.lit(None).cast("string"))
+
+
+def _files_to_record(landing: DataFrame, new_lines: DataFrame) -> DataFrame:
+    # A landing file counts as read even if all its upload files were loaded before.
+    if "landing_file" in landing.columns:
+        return landing.select("source_file", "landing_file").distinct()
+    return new_lines.select("source_file", F.lit(None).cast("string").alias("landing_file")).distinct()
+
+
 def unloaded_lines(spark: SparkSession, landing: DataFrame, state_dir: str) -> DataFrame:
     """Lines of ``landing`` whose upload file no committed run has loaded."""
-    last = last_committed_run(spark, state_dir)
-    files = _committed(_read_or_none(spark, f"{state_dir}/files"), last)
+    files = _loaded_files(spark, state_dir)
     if files is None:
         return landing
     # One row per loaded upload file: bounded by the number of files, not lines.
@@ -93,9 +129,9 @@ def _digest_schema(with_sales: bool) -> StructType:
     return StructType(fields)
 
 
-def _stage_candidates(spark: SparkSession, new_lines: DataFrame, state_dir: str, run: int) -> DataFrame:
+def _stage_candidates(spark: SparkSession, new_lines: DataFrame, state_dir: str) -> DataFrame:
     # Written once so that the day list and the anti-join read the same rows.
-    path = f"{state_dir}/candidates/run={run}"
+    path = f"{state_dir}/candidates"
     write_table(keyed_lines(new_lines), path)
     return spark.read.parquet(path)
 
@@ -124,11 +160,11 @@ def stage_sales_run(spark: SparkSession, landing: DataFrame, state_dir: str) ->
     last = last_committed_run(spark, state_dir)
     run = 0 if last is None else last + 1
     new_lines = unloaded_lines(spark, landing, state_dir)
-    new_files = new_lines.select("source_file").distinct()
+    new_files = _files_to_record(landing, new_lines)
     if new_files.isEmpty():
         return None
     seen = _committed(_read_or_none(spark, f"{state_dir}/sales", _digest_schema(True)), last)
-    fresh = _without_seen(_stage_candidates(spark, new_lines, state_dir, run), seen)
+    fresh = _without_seen(_stage_candidates(spark, new_lines, state_dir), seen)
     write_table(fresh, f"{state_dir}/sales/run={run}", partition_by=["transaction_date"])
     return run, new_files
 
@@ -169,7 +205,7 @@ def in_partitions(existing: DataFrame, affected: DataFrame) -> DataFrame:
 
 
 def _apply_run(spark: SparkSession, dataset_dir: str, state_dir: str, run: int) -> None:
-    content = spark.read.parquet(f"{state_dir}/stage/run={run}")
+    content = spark.read.parquet(f"{state_dir}/stage")
     write_table(content.select(*ENRICHED_STORED_COLUMNS), dataset_dir, "parquet", PARTITION_COLUMNS,
                 replace_partitions_only=True)
     write_table(spark.createDataFrame([(run,)], "applied int"), f"{state_dir}/applied/run={run}")
@@ -193,11 +229,11 @@ def stage_refresh(spark: SparkSession, landing: DataFrame, products: DataFrame,
     last = last_committed_run(spark, state_dir)
     run = 0 if last is None else last + 1
     new_lines = unloaded_lines(spark, landing, state_dir)
-    new_files = new_lines.select("source_file").distinct()
+    new_files = _files_to_record(landing, new_lines)
     if new_files.isEmpty():
         return None
     seen = _committed(_read_or_none(spark, f"{state_dir}/lines", _digest_schema(False)), last)
-    fresh = _without_seen(_stage_candidates(spark, new_lines, state_dir, run), seen)
+    fresh = _without_seen(_stage_candidates(spark, new_lines, state_dir), seen)
 
     new_rows = retail.enriched_sales(retail.sales_with_products(fresh.drop("line_key"), products), stores)
     # Stored partitions cannot tell empty text from NULL, so both are one category here too.
@@ -210,7 +246,8 @@ def stage_refresh(spark: SparkSession, landing: DataFrame, products: DataFrame,
         content = in_partitions(existing, affected).unionByName(new_rows)
     else:
         content = new_rows
-    write_table(content, f"{state_dir}/stage/run={run}")
+    # Any earlier content was applied by the recovery above.
+    write_table(content, f"{state_dir}/stage")
     write_table(fresh.select("line_key", "transaction_date"), f"{state_dir}/lines/run={run}",
                 partition_by=["transaction_date"])
     write_table(new_files, f"{state_dir}/files/run={run}")
