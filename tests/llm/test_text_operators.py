@@ -196,6 +196,16 @@ def test_every_source_of_many_has_its_own_share(spark, monkeypatch):
         assert all(abs(before[f"s{s}"] - stop / 12) < 2 for s in range(12))
 
 
+def test_blocks_grow_so_that_their_number_stays_bounded(spark, monkeypatch):
+    monkeypatch.setattr("tillflow.llm.mixing.MOST_BLOCKS", 20)
+    rows = [(i, "a" if i % 4 else "b", 10) for i in range(4000)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, source string, size int"), {"a": 3, "b": 1},
+                        size="size", block_bytes=100)
+    counts = {(r["slot"], r["source"]): r["count"] for r in mixed.groupBy("slot", "source").count().collect()}
+    assert len(counts) == 20 and set(counts.values()) == {200}
+    assert all(abs(sum(s == "b" for t, s in counts if t < stop) - stop / 4) < 1 for stop in range(21))
+
+
 def test_shares_do_not_drift_from_the_weights():
     slots = timetable(whole_parts({0: 0.9, 1: 0.1}), {0: 90_000, 1: 10_000})
     assert max(slots[0]) < 100_000 and max(slots[1]) < 100_000

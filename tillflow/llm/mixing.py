@@ -16,11 +16,15 @@ from __future__ import annotations
 
 import heapq
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 20
+# Blocks grow with a corpus that would have more than this, so that the plan of all blocks stays small.
+MOST_BLOCKS = 1_000_000
 # Weights are rounded to whole parts of this, which moves no source by a block in any run.
 CYCLE = 1 << 50
 NAMED_SOURCES = 1_000
@@ -75,7 +79,10 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     ``weights``, the weight of a source is its size to the power ``power``,
     which favours small sources. A NULL source is a source like any other. The documents of a
     source come in random order by ``seed``. When a source ends, its slots
-    stay empty and the others go on in their proportions.
+    stay empty and the others go on in their proportions. Blocks hold
+    ``block_bytes``, or a part in ``MOST_BLOCKS`` of the corpus if that is
+    more. The last block of a source can be smaller, so there is at most one
+    more block for each source.
     """
     docs = docs.drop("slot", "place")
     bytes_ = F.col(size) if size else F.octet_length("text")
@@ -115,8 +122,9 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
         return pd.DataFrame(found, columns=["_unit", "_block", "_inner"]).assign(pool=rows["pool"].iloc[0])
 
     sizes = pooled(by_source)
-    blocks = {r["pool"]: (r["n"] - 1) // block_bytes + 1
-              for r in sizes.groupBy("pool").agg(F.sum("size").alias("n")).collect()}
+    pool_sizes = {r["pool"]: r["n"] for r in sizes.groupBy("pool").agg(F.sum("size").alias("n")).collect()}
+    block_bytes = max(block_bytes, -(-sum(pool_sizes.values()) // MOST_BLOCKS))
+    blocks = {pool: (n - 1) // block_bytes + 1 for pool, n in pool_sizes.items()}
     if groups:
         others = sizes.where(F.col("pool") >= rest).groupBy("pool", "_unit").agg(F.sum("size").alias("size"))
         inner = others.groupBy("pool").applyInPandas(plan_group, "_unit long, _block long, _inner long, pool int")
@@ -124,9 +132,11 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
             F.sum(F.pow(F.col("size").cast("double"), F.lit(power))).alias("w")).collect()}
         blocks |= {r["pool"]: r["n"] + 1 for r in inner.groupBy("pool").agg(F.max("_inner").alias("n")).collect()}
     parts = whole_parts({p: pools[p] for p in blocks}) if blocks else {}
-    plan = F.broadcast(spark.createDataFrame(
-        [(p, i, slot) for p, own in timetable(parts, blocks).items() for i, slot in enumerate(own)],
-        "pool int, _inner long, slot long"))
+    slots = timetable(parts, blocks).items()
+    plan = F.broadcast(spark.createDataFrame(pa.table({
+        "pool": pa.array(np.repeat([p for p, _ in slots], [len(own) for _, own in slots]), pa.int32()),
+        "_inner": pa.array([i for _, own in slots for i in range(len(own))], pa.int64()),
+        "slot": pa.array([slot for _, own in slots for slot in own], pa.int64())})))
 
     # Documents before each one in its source: counted within runs of bounded length, then over the runs.
     dealt = pooled(sized)

@@ -13,7 +13,8 @@ in the document where the run was first. So the search goes in two steps:
 In both steps, hashes are dealt to buckets, packed into one row per bucket and
 chunk of texts. What a chunk can settle by itself leaves one entry per
 hash, so a passage in a large share of all documents reaches its bucket as one
-entry per chunk, not one per document.
+entry per chunk, not one per document. Settled places are dealt by document
+instead, which spreads those of a common passage over all buckets.
 """
 
 from __future__ import annotations
@@ -61,11 +62,11 @@ def _scatter(key: np.ndarray, doc: np.ndarray, place: np.ndarray, buckets: int,
     order, first, shared = _groups(key, doc, place, blocks)
     settled = np.sort(order[shared if blocks else ~first])
     sent = np.sort(order[first])
-    bucket = (key >> np.uint64(32)) % np.uint64(buckets)
+    by_hash = ((key >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
     rows = []
-    for entries, done in ((settled, True), (sent, False)):
+    for entries, done, bucket in ((settled, True, doc % buckets), (sent, False, by_hash)):
         entries = entries[np.argsort(bucket[entries], kind="stable")]
-        ends = np.searchsorted(bucket[entries], np.arange(buckets + 1, dtype=np.uint64))
+        ends = np.searchsorted(bucket[entries], np.arange(buckets + 1))
         for b in np.flatnonzero(np.diff(ends)):
             part = entries[ends[b]:ends[b + 1]]
             # Bucket and half of the hash tell blocks apart well enough: a false hit is only looked at in vain.
