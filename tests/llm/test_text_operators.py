@@ -146,7 +146,9 @@ def test_large_tiles_are_compared_block_by_block(spark, work, monkeypatch):
     assert {r["component"] for r in found} == {0}
 
 
-def test_repeated_passages(docs, work):
+@pytest.mark.parametrize("bucket_bytes", [12 << 20, 2000])
+def test_repeated_passages(docs, work, monkeypatch, bucket_bytes):
+    monkeypatch.setattr("tillflow.llm.passages.BUCKET_BYTES", bucket_bytes)
     seen, want = set(), {}
     for r in sorted(docs.where("doc_id is not null").collect()):
         found = words(r["text"])
