@@ -175,8 +175,14 @@ def clean(docs: DataFrame, work_dir: str) -> DataFrame:
     verdicts = (judge(docs.select("source", "text", key), work_dir).where("kept")
                 .groupBy("text_key").agg(F.first("lost_lines").alias("lost_lines")))
     text = F.col("row.text")
-    lines = F.filter(F.split(text, "\n"), lambda _, at: ~F.array_contains("lost_lines", at.cast("long")))
-    text = F.when(F.col("lost_lines").isNull(), text).otherwise(F.array_join(lines, "\n"))
+
+    def rest(lines: F.Column) -> F.Column:
+        places = F.array_except(F.sequence(F.lit(0).cast("long"), F.size(lines) - F.lit(1).cast("long")), "lost_lines")
+        return F.array_join(F.transform(places, lambda at: F.get(lines, at.cast("int"))), "\n")
+
+    # The outer array splits the text once, not once for every line.
+    shorter = F.transform(F.array(F.split(text, "\n")), rest)[0]
+    text = F.when(F.col("lost_lines").isNull(), text).otherwise(shorter)
     changed = {"text": text}
     if "n_chars" in docs.columns:
         changed["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
