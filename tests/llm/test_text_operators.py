@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tests.llm.samples import ODD, SCHEMA, corpus, words
 from tillflow.llm.components import components, stars
 from tillflow.llm.encoding import decode, encode
+from tillflow.llm.linking import link_documents
 from tillflow.llm.minhash import group_near_copies
 from tillflow.llm.mixing import mix_sources, timetable, whole_parts
 from tillflow.llm.passages import remove_repeats
@@ -146,6 +147,21 @@ def test_large_tiles_are_compared_block_by_block(spark, work, monkeypatch):
     assert {r["component"] for r in found} == {0}
 
 
+def test_only_documents_that_may_be_similar_are_compared(spark, work, monkeypatch):
+    monkeypatch.setattr("tillflow.llm.linking.LOOSE_TILE", 10)
+    monkeypatch.setattr("tillflow.llm.linking.KEY_SETS", 7)
+    texts = [" ".join(f"t{i}w{k}" for k in range(30)) for i in range(40)]
+    rows = [(i, text, "a", None) for i, text in enumerate(texts + [f"{text} more" for text in texts[:5]])]
+
+    def one_key(members, first):
+        return np.full(len(first) - 1, 3, np.uint64), np.arange(len(first) - 1)
+
+    folder = work()
+    found = link_documents(spark.createDataFrame(rows, SCHEMA), folder, 1, 90, one_key)
+    assert {r["doc_id"]: r["component"] for r in found.collect()} == {i: i % 40 for i in range(45)}
+    assert {r["doc_id"] for r in spark.read.parquet(f"{folder}/members").collect()} == {*range(5), *range(40, 45)}
+
+
 @pytest.mark.parametrize("bucket_bytes", [12 << 20, 2000])
 def test_repeated_passages(docs, work, monkeypatch, bucket_bytes):
     monkeypatch.setattr("tillflow.llm.passages.BUCKET_BYTES", bucket_bytes)

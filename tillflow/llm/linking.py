@@ -6,8 +6,11 @@ methods:
 
 - Of texts with equal sets of word n-grams, only the first takes part.
 - Documents that share a key, over any number of steps, form a tile.
+- In a large corpus, keys that unrelated texts happen to share join ever more of
+  them to one tile. Of a tile with many documents, only those stay together that
+  share a key and whose bitmaps allow them to be similar.
 - A tile with too many n-grams for one task is cut into blocks.
-- In a tile or block, each set has a bitmap with a bit for each hashed member.
+- Each set has a bitmap with a bit for each hashed member.
   The bits in which two bitmaps differ are no more than the members in which
   the sets differ, so a bit count gives an upper bound of the overlap. Only
   pairs that pass it are intersected exactly.
@@ -31,12 +34,17 @@ from tillflow.operators.joins import join_dimension
 BUCKET_KEYS = 1_000_000
 BITMAP_WORDS = 16
 TILE_GRAMS = 1_000_000
+# Documents from which on a tile is split by bitmaps before texts are compared.
+LOOSE_TILE = 1_000
+# Sets of one key that a group holds, and entries of keys that a task does, at most about twice as many.
+KEY_SETS = 4_096
+TASK_ENTRIES = 50_000
 CHUNK_BYTES = 2 << 20
 
 # The keys of sets: from their sorted members, and where each set begins in them, to keys and the set each is of.
 Keys = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
-_SETS = "doc_id long, size long, print_a long, print_b long, keys array<long>"
+_SETS = "doc_id long, size long, print_a long, print_b long, keys array<long>, map binary"
 
 
 def gram_sets(chunk: W.Chunk, grams: int) -> tuple[np.ndarray, np.ndarray]:
@@ -60,6 +68,22 @@ def gram_sets(chunk: W.Chunk, grams: int) -> tuple[np.ndarray, np.ndarray]:
     return found[new], np.searchsorted(text[new], np.arange(len(chunk) + 1))
 
 
+def bitmaps(members: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A bitmap for each set, with a bit for each hashed member."""
+    owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    bit = W.scramble(members) % np.uint64(64 * BITMAP_WORDS)
+    maps = np.zeros((len(first) - 1, BITMAP_WORDS), np.uint64)
+    np.bitwise_or.at(maps, (owner, (bit >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (bit & np.uint64(63)))
+    return maps
+
+
+def _may_be_similar(size: int, bitmap: np.ndarray, sizes: np.ndarray, maps: np.ndarray, percent: int) -> np.ndarray:
+    # Which sets can overlap enough with one: members differ in at least as many places as bits do.
+    both = size + sizes
+    most = (both - np.bitwise_count(bitmap ^ maps).sum(1, dtype=np.int64)) // 2
+    return (100 + percent) * most >= percent * both
+
+
 def _describe(batches: Iterator[pa.RecordBatch], grams: int, keys_of: Keys) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for chunk in W.chunks(batch["text"], CHUNK_BYTES):
@@ -72,8 +96,9 @@ def _describe(batches: Iterator[pa.RecordBatch], grams: int, keys_of: Keys) -> I
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].slice(chunk.start, len(chunk)), pa.array(np.diff(first), pa.int64()),
                  *(pa.array(np.diff(s).view(np.int64)) for s in sums),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.view(np.int64)))],
-                ["doc_id", "size", "print_a", "print_b", "keys"])
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.view(np.int64))),
+                 pa.array([m.tobytes() for m in bitmaps(members, first)], pa.binary())],
+                ["doc_id", "size", "print_a", "print_b", "keys", "map"])
 
 
 def _stars(key: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -132,6 +157,58 @@ def _join(part: pa.Table) -> pa.Table:
     return pa.table({"a": a, "b": b})
 
 
+def possible_links(doc: np.ndarray, sizes: np.ndarray, maps: np.ndarray, percent: int) -> list[np.ndarray]:
+    """Links that join the sets whose bitmaps allow them to be similar, over any number of steps.
+
+    Sets come in order of their sizes. A set that was reached is not compared
+    again with others that were.
+    """
+    links, left = [], np.arange(len(doc))
+    while len(left) > 1:
+        reached, left = [left[0]], left[1:]
+        while reached and len(left):
+            i = reached.pop()
+            low, high = np.searchsorted(sizes[left], [-(-sizes[i] * percent // 100), sizes[i] * 100 // percent + 1])
+            near = left[low:high]
+            similar = _may_be_similar(sizes[i], maps[i], sizes[near], maps[near], percent)
+            if similar.any():
+                found = near[similar]
+                links.append(np.stack([np.full(len(found), doc[i]), doc[found]]))
+                reached.extend(found)
+                left = np.concatenate([left[:low], near[~similar], left[high:]])
+    return links
+
+
+def _split_tiles(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between documents of ``tiles`` that share a key and may be similar."""
+    inside = join_dimension(sets, tiles.select("doc_id"), "doc_id", "left_semi")
+    entries = inside.select("doc_id", F.explode("keys").alias("key"))
+    parts = (entries.groupBy("key").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+             .select("key", F.ceil(F.col("sets") / KEY_SETS).cast("int").alias("parts")))
+    # The sets of a common key are dealt to parts, and any two parts meet in a group.
+    part = F.pmod(F.xxhash64("doc_id"), "parts").cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: other != part)
+    meets = F.transform(others, lambda other: F.least(part, other) * F.col("parts") + F.greatest(part, other))
+    groups = (entries.join(parts, "key").select(
+        "doc_id", "key", F.explode(F.when(F.col("parts") > 1, meets).otherwise(F.array(F.lit(0)))).alias("meet")))
+    tasks = max(1, -(-groups.count() // TASK_ENTRIES))
+
+    def run(task: pa.Table) -> pa.Table:
+        doc, sizes, key, meet = (task[c].to_numpy() for c in ("doc_id", "size", "key", "meet"))
+        maps = np.frombuffer(b"".join(task["map"].to_pylist()), np.uint64).reshape(-1, BITMAP_WORDS)
+        order = np.lexsort((sizes, meet, key))
+        heads = np.flatnonzero((np.diff(key[order]) != 0) | (np.diff(meet[order]) != 0)) + 1
+        links = [np.zeros((2, 0), np.int64)]
+        for group in np.split(order, heads):
+            links += possible_links(doc[group], sizes[group], maps[group], percent)
+        a, b = stars(*np.concatenate(links, axis=1))
+        return pa.table({"a": a, "b": b})
+
+    return (groups.join(inside.select("doc_id", "size", "map"), "doc_id")
+            .withColumn("task", F.pmod(F.xxhash64("key", "meet"), F.lit(tasks)))
+            .groupBy("task").applyInArrow(run, "a long, b long"))
+
+
 def compare(doc: np.ndarray, members: np.ndarray, first: np.ndarray, percent: int,
             joined: np.ndarray | None = None) -> np.ndarray:
     """Links between similar sets of a tile, as many as join all that belong together.
@@ -144,10 +221,7 @@ def compare(doc: np.ndarray, members: np.ndarray, first: np.ndarray, percent: in
     members = np.unique(members, return_inverse=True)[1][
         np.arange(len(members)) + np.repeat(first[by_size] - (np.cumsum(sizes) - sizes), sizes)]
     first = np.concatenate([[0], np.cumsum(sizes)])
-    owner = np.repeat(np.arange(len(doc)), sizes)
-    bit = W.scramble(members.astype(np.uint64)) % np.uint64(64 * BITMAP_WORDS)
-    maps = np.zeros((len(doc), BITMAP_WORDS), np.uint64)
-    np.bitwise_or.at(maps, (owner, (bit >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (bit & np.uint64(63)))
+    maps = bitmaps(members.astype(np.uint64), first)
 
     group = np.arange(len(doc)) if joined is None else np.unique(joined, return_inverse=True)[1][by_size]
     links = []
@@ -157,9 +231,7 @@ def compare(doc: np.ndarray, members: np.ndarray, first: np.ndarray, percent: in
         stop = np.searchsorted(sizes, sizes[i] * 100 // percent, "right")
         other = np.arange(i + 1, stop)
         other = other[group[other] != group[i]]
-        both = sizes[i] + sizes[other]
-        most = (both - np.bitwise_count(maps[i] ^ maps[other]).sum(1, dtype=np.int64)) // 2
-        other = other[(100 + percent) * most >= percent * both]
+        other = other[_may_be_similar(sizes[i], maps[i], sizes[other], maps[other], percent)]
         if not len(other):
             continue
         has[members[first[i]:first[i + 1]]] = True
@@ -223,6 +295,11 @@ def link_documents(docs: DataFrame, work_dir: str, grams: int, percent: int, key
         .groupBy("part").applyInArrow(_join, "a long, b long"))
     tiles = stored(components(near, f"{work_dir}/near").toDF("doc_id", "tile")
                    .join(equal.select("doc_id", "size"), "doc_id"), "tiles")
+    loose = tiles.groupBy("tile").agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") > LOOSE_TILE)
+    if not loose.isEmpty():
+        split = components(_split_tiles(tiles.join(loose, "tile"), sets, percent), f"{work_dir}/split")
+        tiles = stored(tiles.join(loose, "tile", "left_anti").select("doc_id", "tile", "size").union(
+            split.toDF("doc_id", "tile").join(equal.select("doc_id", "size"), "doc_id")), "split_tiles")
     tiles = tiles.join(_blocks(tiles, ["tile"]), "tile").select("doc_id", "tile", "blocks")
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
