@@ -71,11 +71,15 @@ def price_change_points(sales: DataFrame) -> DataFrame:
     No pairs are formed: pairs within the earlier prices cancel out, so the
     shift is the sum over them of how many of all prices are higher minus how
     many are lower. That is a running count over the product's prices, and
-    then one over its days.
+    then one over its days. The sales are read once: their counts per product,
+    day and price are written, and so are the days found.
     """
+    spark, path = sales.sparkSession, work_folder(sales.sparkSession, "price-changes")
     counted = (sales.where(F.col("product_id").isNotNull() & F.col("transaction_date").isNotNull()
                            & (F.col("price") > 0))
                .groupBy(*DAY, "price").agg(F.count(F.lit(1)).alias("n")))
+    write_table(counted, f"{path}/counted")
+    counted = spark.read.parquet(f"{path}/counted")
     product = Window.partitionBy("product_id")
     levels = counted.groupBy("product_id", "price").agg(F.sum("n").alias("equal")).select(
         "product_id", "price", "equal", F.sum("equal").over(product).alias("all"),
@@ -91,7 +95,8 @@ def price_change_points(sales: DataFrame) -> DataFrame:
     shift, n = F.col("best.shift").cast("decimal(18,0)"), F.col("n")
     found = best.where(shift * shift > F.lit(SHIFT_STRENGTH) * (n * n * n + n * n)).select(
         "product_id", F.col("best.day").alias("change_day"))
-    parts = join_dimension(counted, found, "product_id").withColumn(
+    write_table(found, f"{path}/found")
+    parts = join_dimension(counted, spark.read.parquet(f"{path}/found"), "product_id").withColumn(
         "later", F.col("transaction_date") >= F.col("change_day"))
     medians = lower_median(parts, ["product_id", "change_day", "later"], "price", "n")
     return medians.groupBy("product_id", "change_day").agg(
