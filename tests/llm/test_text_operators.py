@@ -8,13 +8,14 @@ import uuid
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.samples import ODD, SCHEMA, corpus, words
 from tillflow.llm.components import components, stars
 from tillflow.llm.encoding import decode, encode
-from tillflow.llm.linking import link_documents
+from tillflow.llm.linking import _shared, link_documents
 from tillflow.llm.minhash import group_near_copies
 from tillflow.llm.mixing import mix_sources, timetable, whole_parts
 from tillflow.llm.passages import remove_repeats
@@ -162,6 +163,13 @@ def test_only_documents_that_may_be_similar_are_compared(spark, work, monkeypatc
     assert {r["doc_id"] for r in spark.read.parquet(f"{folder}/members").collect()} == {*range(5), *range(40, 45)}
 
 
+def test_keys_that_the_same_documents_share_are_compared_once():
+    docs, keys = np.array([1, 2, 1, 2, 2, 3, 4]), np.array([7, 7, 8, 8, 9, 9, 10])
+    found = _shared(pa.table({"docs": [docs[:3].tobytes(), docs[3:].tobytes()],
+                              "keys": [keys[:3].tobytes(), keys[3:].tobytes()]}))
+    assert found.to_pydict() == {"doc_id": [1, 2, 2, 3], "key": [7, 7, 9, 9], "sets": [2, 2, 2, 2]}
+
+
 @pytest.mark.parametrize("bucket_bytes", [12 << 20, 2000])
 def test_repeated_passages(docs, work, monkeypatch, bucket_bytes):
     monkeypatch.setattr("tillflow.llm.passages.BUCKET_BYTES", bucket_bytes)

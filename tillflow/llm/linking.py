@@ -179,17 +179,45 @@ def possible_links(doc: np.ndarray, sizes: np.ndarray, maps: np.ndarray, percent
     return links
 
 
+def _deal(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    # All keys of the documents, packed for the bucket of each key.
+    for batch in batches:
+        key = batch["keys"].flatten().to_numpy().view(np.uint64)
+        doc = np.repeat(batch["doc_id"].to_numpy(), batch["keys"].value_lengths().to_numpy())
+        bucket = (key >> np.uint64(32)) % np.uint64(buckets)
+        order = np.argsort(bucket, kind="stable")
+        ends = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
+        parts = [(int(b), order[ends[b]:ends[b + 1]]) for b in np.flatnonzero(np.diff(ends))]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([b for b, _ in parts], pa.int32()), pa.array([doc[p].tobytes() for _, p in parts], pa.binary()),
+             pa.array([key[p].tobytes() for _, p in parts], pa.binary())], ["bucket", "docs", "keys"])
+
+
+def _shared(bucket: pa.Table) -> pa.Table:
+    # The documents of each key that several have. Of keys that the same documents have, one is enough.
+    doc, key = (np.frombuffer(b"".join(bucket[c].to_pylist()), np.int64) for c in ("docs", "keys"))
+    order, first, _ = _stars(key, doc)
+    doc, key, heads = doc[order], key[order], np.flatnonzero(first)
+    sets = np.diff(heads, append=len(key))
+    kept = np.zeros(len(heads), bool)
+    kept[np.unique(np.add.reduceat(W.scramble(doc.view(np.uint64)), heads), return_index=True)[1]] = True
+    rows = np.repeat(kept & (sets > 1), sets)
+    return pa.table({"doc_id": doc[rows], "key": key[rows], "sets": np.repeat(sets, sets)[rows]})
+
+
 def _split_tiles(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between documents of ``tiles`` that share a key and may be similar."""
     inside = join_dimension(sets, tiles.select("doc_id"), "doc_id", "left_semi")
-    entries = inside.select("doc_id", F.explode("keys").alias("key"))
-    parts = (entries.groupBy("key").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
-             .select("key", F.ceil(F.col("sets") / KEY_SETS).cast("int").alias("parts")))
+    count = inside.agg(F.sum(F.size("keys"))).first()[0] or 0
+    buckets = max(1, -(-count // BUCKET_KEYS))
+    entries = (inside.select("doc_id", "keys").mapInArrow(partial(_deal, buckets=buckets), "bucket int, docs binary, keys binary")
+               .groupBy("bucket").applyInArrow(_shared, "doc_id long, key long, sets long")
+               .withColumn("parts", F.ceil(F.col("sets") / KEY_SETS).cast("int")))
     # The sets of a common key are dealt to parts, and any two parts meet in a group.
     part = F.pmod(F.xxhash64("doc_id"), "parts").cast("int")
     others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: other != part)
     meets = F.transform(others, lambda other: F.least(part, other) * F.col("parts") + F.greatest(part, other))
-    groups = (entries.join(parts, "key").select(
+    groups = (entries.select(
         "doc_id", "key", F.explode(F.when(F.col("parts") > 1, meets).otherwise(F.array(F.lit(0)))).alias("meet")))
     tasks = max(1, -(-groups.count() // TASK_ENTRIES))
 
