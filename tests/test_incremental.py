@@ -145,3 +145,14 @@ def test_repeats_are_found_by_day_list_and_by_join(spark, monkeypatch, most_days
     lines = spark.createDataFrame([("a", day), ("b", other), ("c", None), ("d", day)], schema)
     seen = spark.createDataFrame([("a", day), ("c", None), ("x", other)], schema)
     assert {r["line_key"] for r in incremental._without_seen(lines, seen).collect()} == {"b", "d"}
+
+
+@pytest.mark.parametrize("day_lines", [1_000_000, 1])
+def test_new_lines_are_shuffled_once(spark, monkeypatch, day_lines):
+    monkeypatch.setattr(incremental, "DAY_LINES", day_lines)
+    schema = "line_key string, transaction_date date"
+    day = dt.date(2024, 3, 1)
+    lines = spark.createDataFrame([("a", day), ("b", day), ("b", day), ("c", None), ("d", None), ("d", None)], schema)
+    fresh = incremental._without_seen(lines, spark.createDataFrame([("a", day), ("c", None)], schema))
+    assert fresh._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(r["line_key"] for r in fresh.collect()) == ["b", "d"]

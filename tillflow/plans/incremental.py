@@ -7,8 +7,8 @@ State lives in plain Parquet folders under a state folder:
   file list is absent never happened.
 * ``sales/run=N`` holds the typed sales run N added (sales load), or
   ``lines/run=N`` the keys of the raw lines run N took in (partition refresh).
-* ``candidates`` holds the distinct new lines of the latest run before
-  repeats are removed.
+* ``fresh`` (partition refresh) holds the new lines of the latest run, without
+  repeats.
 * ``stage`` and ``applied/run=N`` (partition refresh) hold the new content of
   the partitions that the latest run changes, and mark that it was applied.
 
@@ -20,7 +20,9 @@ Repeats are recognised by a digest of a line's six declared values. A
 repeat has the same sale-date text as the line it repeats, so both parse to
 the same sale day; the stored digests are therefore partitioned by sale day,
 and a run compares its new lines only with the digests of the days those
-lines fall on, not with every digest ever loaded.
+lines fall on, not with every digest ever loaded. Lines and digests are
+shuffled once, by sale day: that brings repeats together, and is also how the
+lines are stored.
 
 The landing folder keeps every file ever received. :func:`unread_uploads`
 lists it and opens only the files that no committed run has read.
@@ -47,6 +49,8 @@ SIX = SALES_SPEC.column_names
 
 # Largest number of distinct sale days whose digests a run selects by partition listing.
 PRUNE_MAX_DAYS = 10_000
+# Lines of a sale day that one task takes, about; busier days are shared by several.
+DAY_LINES = 1_000_000
 # Which upload files a run loaded, and from which landing files if it knows them.
 FILES_SCHEMA = "source_file string, landing_file string, run int"
 
@@ -115,8 +119,8 @@ def unloaded_lines(spark: SparkSession, landing: DataFrame, state_dir: str) -> D
 
 
 def keyed_lines(lines: DataFrame) -> DataFrame:
-    """Distinct six-value lines with their digest, typed as in the clean sales table."""
-    raw = lines.select(*SIX).distinct().withColumn("line_key", row_key(*SIX))
+    """Lines with the digest of their six values, typed as in the clean sales table; repeats stay."""
+    raw = lines.select(*SIX).withColumn("line_key", row_key(*SIX))
     return enforce_schema(raw, SALES_SPEC.schema(MONEY_TYPES), keep=["line_key"])
 
 
@@ -129,26 +133,35 @@ def _digest_schema(with_sales: bool) -> StructType:
     return StructType(fields)
 
 
-def _stage_candidates(spark: SparkSession, new_lines: DataFrame, state_dir: str) -> DataFrame:
-    # Written once so that the day list and the anti-join read the same rows.
-    path = f"{state_dir}/candidates"
-    write_table(keyed_lines(new_lines), path)
-    return spark.read.parquet(path)
-
-
 def _without_seen(lines: DataFrame, seen: DataFrame | None) -> DataFrame:
-    """Lines whose digest is not among the ``seen`` digests of the same sale day."""
-    if seen is None:
-        return lines
-    days = lines.select("transaction_date").where(F.col("transaction_date").isNotNull()).distinct()
-    undated = seen.where(F.col("transaction_date").isNull())
-    if fits_broadcast(days, max_rows=PRUNE_MAX_DAYS):
-        wanted = [r[0] for r in days.collect()]
-        dated = seen.where(F.col("transaction_date").isin(wanted)) if wanted else None
-    else:
-        dated = seen.join(days, "transaction_date", "left_semi")
-    relevant = undated if dated is None else dated.unionByName(undated)
-    return lines.join(relevant.select("line_key"), "line_key", "left_anti")
+    """One of each of the lines whose digest is not among the ``seen`` digests of the same sale day.
+
+    The result is dealt to tasks by sale day.
+    """
+    days = lines.groupBy("transaction_date").agg(F.count(F.lit(1)).alias("lines"))
+    day = F.coalesce(F.col("transaction_date").cast("string"), F.lit(""))
+    busy = {r["day"]: r["lines"] for r in days.where(F.col("lines") > DAY_LINES).select(day.alias("day"), "lines").collect()}
+    tagged = lines.withColumn("is_seen", F.lit(False))
+    if seen is not None:
+        dates = days.where(F.col("transaction_date").isNotNull()).select("transaction_date")
+        wanted = [r[0] for r in dates.limit(PRUNE_MAX_DAYS + 1).collect()]
+        if len(wanted) > PRUNE_MAX_DAYS:
+            relevant = seen.join(dates, "transaction_date", "left_semi")
+        else:
+            relevant = seen.where(F.col("transaction_date").isin(wanted))
+        relevant = relevant.unionByName(seen.where(F.col("transaction_date").isNull()))
+        tagged = tagged.unionByName(relevant.select("line_key", "transaction_date", F.lit(True).alias("is_seen")),
+                                    allowMissingColumns=True)
+    dealt_by = ["transaction_date"]
+    if busy:
+        tasks = -(-max(busy.values()) // DAY_LINES)
+        share = F.when(day.isin(list(busy)), F.pmod(F.xxhash64("line_key"), F.lit(tasks))).otherwise(0)
+        tagged, dealt_by = tagged.withColumn("share", share), ["transaction_date", "share"]
+    keys = [*dealt_by, "line_key"]
+    # Lines with equal digests are equal, so any value of theirs will do.
+    values = [F.max(c).alias(c) for c in lines.columns if c not in keys]
+    return (tagged.repartition(*dealt_by).groupBy(*keys)
+            .agg(F.max("is_seen").alias("is_seen"), *values).where(~F.col("is_seen")).select(*lines.columns))
 
 
 def stage_sales_run(spark: SparkSession, landing: DataFrame, state_dir: str) -> tuple[int, DataFrame] | None:
@@ -164,8 +177,8 @@ def stage_sales_run(spark: SparkSession, landing: DataFrame, state_dir: str) ->
     if new_files.isEmpty():
         return None
     seen = _committed(_read_or_none(spark, f"{state_dir}/sales", _digest_schema(True)), last)
-    fresh = _without_seen(_stage_candidates(spark, new_lines, state_dir), seen)
-    write_table(fresh, f"{state_dir}/sales/run={run}", partition_by=["transaction_date"])
+    fresh = _without_seen(keyed_lines(new_lines), seen)
+    write_table(fresh, f"{state_dir}/sales/run={run}", partition_by=["transaction_date"], rebalance=False)
     return run, new_files
 
 
@@ -233,7 +246,9 @@ def stage_refresh(spark: SparkSession, landing: DataFrame, products: DataFrame,
     if new_files.isEmpty():
         return None
     seen = _committed(_read_or_none(spark, f"{state_dir}/lines", _digest_schema(False)), last)
-    fresh = _without_seen(_stage_candidates(spark, new_lines, state_dir), seen)
+    # Written once, as both the dataset and the digests take the new lines.
+    write_table(_without_seen(keyed_lines(new_lines), seen), f"{state_dir}/fresh")
+    fresh = spark.read.parquet(f"{state_dir}/fresh")
 
     new_rows = retail.enriched_sales(retail.sales_with_products(fresh.drop("line_key"), products), stores)
     # Stored partitions cannot tell empty text from NULL, so both are one category here too.
