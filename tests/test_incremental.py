@@ -137,6 +137,23 @@ def test_refresh_keeps_stored_sales_when_a_category_is_empty_text(spark):
     assert {r["transaction_id"] for r in incremental.read_enriched(spark, dataset).collect()} == {"t1", "t2"}
 
 
+def test_refresh_writes_new_lines_once_before_staging(spark, monkeypatch):
+    # A made-up sale and its repeat.
+    state, write, written = work_folder(spark, "lines-once"), incremental.write_table, []
+    lines = spark.createDataFrame([("t1", "s", "p", "1", "2024-03-01", "2", "a.csv")] * 2, UPLOAD_SCHEMA.fieldNames()[:7])
+    products = spark.createDataFrame([("p", "tea", "Drinks")], "product_id string, product_name string, category string")
+    stores = spark.createDataFrame([("s", "shop", "town")], "store_id string, store_name string, location string")
+
+    def record(rows, path, *args, **kwargs):
+        written.append(path.removeprefix(f"{state}/"))
+        write(rows, path, *args, **kwargs)
+
+    monkeypatch.setattr(incremental, "write_table", record)
+    assert incremental.stage_refresh(spark, lines, products, stores, f"{state}/dataset", state) == 0
+    assert written == ["lines/run=0", "stage", "files/run=0"]
+    assert spark.read.parquet(f"{state}/stage").count() == 1
+
+
 @pytest.mark.parametrize("most_days", [10_000, 0])
 def test_repeats_are_found_by_day_list_and_by_join(spark, monkeypatch, most_days):
     monkeypatch.setattr(incremental, "PRUNE_MAX_DAYS", most_days)

@@ -6,9 +6,7 @@ State lives in plain Parquet folders under a state folder:
   it read them from. Writing it is the commit point of run N; a run whose
   file list is absent never happened.
 * ``sales/run=N`` holds the typed sales run N added (sales load), or
-  ``lines/run=N`` the keys of the raw lines run N took in (partition refresh).
-* ``fresh`` (partition refresh) holds the new lines of the latest run, without
-  repeats.
+  ``lines/run=N`` the same with the keys that tell repeats (partition refresh).
 * ``stage`` and ``applied/run=N`` (partition refresh) hold the new content of
   the partitions that the latest run changes, and mark that it was applied.
 
@@ -246,11 +244,12 @@ def stage_refresh(spark: SparkSession, landing: DataFrame, products: DataFrame,
     if new_files.isEmpty():
         return None
     seen = _committed(_read_or_none(spark, f"{state_dir}/lines", _digest_schema(False)), last)
-    # Written once, as both the dataset and the digests take the new lines.
-    write_table(_without_seen(keyed_lines(new_lines), seen), f"{state_dir}/fresh")
-    fresh = spark.read.parquet(f"{state_dir}/fresh")
+    # Written once: later runs look for repeats in the same files that the dataset's new rows are from.
+    added = f"{state_dir}/lines/run={run}"
+    write_table(_without_seen(keyed_lines(new_lines), seen), added, partition_by=["transaction_date"], rebalance=False)
+    fresh = spark.read.schema(_digest_schema(True)).parquet(added).select(*SIX)
 
-    new_rows = retail.enriched_sales(retail.sales_with_products(fresh.drop("line_key"), products), stores)
+    new_rows = retail.enriched_sales(retail.sales_with_products(fresh, products), stores)
     # Stored partitions cannot tell empty text from NULL, so both are one category here too.
     new_rows = new_rows.select(*ENRICHED_STORED_COLUMNS).withColumn(
         "category", F.when(F.col("category") != "", F.col("category")))
@@ -263,8 +262,6 @@ def stage_refresh(spark: SparkSession, landing: DataFrame, products: DataFrame,
         content = new_rows
     # Any earlier content was applied by the recovery above.
     write_table(content, f"{state_dir}/stage")
-    write_table(fresh.select("line_key", "transaction_date"), f"{state_dir}/lines/run={run}",
-                partition_by=["transaction_date"])
     write_table(new_files, f"{state_dir}/files/run={run}")
     return run
 
