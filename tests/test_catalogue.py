@@ -83,6 +83,23 @@ def test_a_stopped_refresh_is_done_again(spark, shop, monkeypatch):
     assert found == {("tea", "New"), *(p[1:] for p in FIRST[2:])}
 
 
+def test_changed_sales_are_written_once(spark, shop, monkeypatch):
+    sales, stores = shop
+    dataset, state = work_folder(spark, "once"), work_folder(spark, "once-state")
+    first, later = (spark.createDataFrame(p, PRODUCTS) for p in (FIRST, [("p1", "tea", "New"), *FIRST[1:]]))
+    catalogue.refresh_catalogue(sales, first, stores, dataset, state)
+    write, written = catalogue.write_table, []
+
+    def record(rows, path, *args, **kwargs):
+        if "transaction_id" in rows.columns:
+            written.append(path)
+        write(rows, path, *args, **kwargs)
+
+    monkeypatch.setattr(catalogue, "write_table", record)
+    catalogue.refresh_catalogue(sales, later, stores, dataset, state)
+    assert written == [dataset]
+
+
 def test_row_changes_turn_one_version_into_the_other(spark):
     old = spark.createDataFrame([("a", 1), ("a", 1), ("b", None), (None, 2), ("c", 3)], "id string, price int")
     new = spark.createDataFrame([("a", 1), ("b", None), ("d", 3), ("d", 3), ("c", 3)], "id string, price int")

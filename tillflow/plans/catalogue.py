@@ -73,19 +73,18 @@ def _empty(emptied: DataFrame, dataset_dir: str) -> None:
         list(pool.map(lambda folder: write_table(nothing, folder), folders))
 
 
-def replace_partitions(enriched: DataFrame, affected: DataFrame, dataset_dir: str, stage_dir: str) -> None:
+def replace_partitions(enriched: DataFrame, affected: DataFrame, dataset_dir: str) -> None:
     """Give the ``affected`` partitions of the enriched dataset their rows of ``enriched``, and touch no others.
 
-    The content is first written to ``stage_dir``. A partition left without
-    rows becomes empty.
+    ``enriched`` must not be read from the dataset itself, which loses its old
+    files here. A partition left without rows becomes empty.
     """
     content = in_partitions(enriched.withColumn("category", stored_category(F.col("category"))), affected)
-    write_table(content.select(*ENRICHED_STORED_COLUMNS), stage_dir)
-    content = enriched.sparkSession.read.parquet(stage_dir)
     filled = content.select(*PARTITION_COLUMNS).distinct()
     matches = [affected[c].eqNullSafe(filled[c]) for c in PARTITION_COLUMNS]
     _empty(affected.join(filled, matches, "left_anti"), dataset_dir)
-    write_table(content, dataset_dir, "parquet", PARTITION_COLUMNS, replace_partitions_only=True)
+    write_table(content.select(*ENRICHED_STORED_COLUMNS), dataset_dir, "parquet", PARTITION_COLUMNS,
+                replace_partitions_only=True)
 
 
 def refresh_catalogue(sales: DataFrame, products: DataFrame, stores: DataFrame, dataset_dir: str,
@@ -111,6 +110,6 @@ def refresh_catalogue(sales: DataFrame, products: DataFrame, stores: DataFrame,
             return None
         write_table(_affected(sales, stores, changed), f"{state_dir}/partitions/run={run}")
         affected = spark.read.parquet(f"{state_dir}/partitions/run={run}")
-        replace_partitions(enriched, affected, dataset_dir, f"{state_dir}/content/run={run}")
+        replace_partitions(enriched, affected, dataset_dir)
     write_table(spark.createDataFrame([(run,)], "version int"), f"{state_dir}/files/run={run}")
     return run

@@ -66,7 +66,6 @@ def withdraw_uploads(lines: DataFrame, withdrawn: DataFrame, products: DataFrame
     matched = retail.sales_with_products(sales, products)
     write_table(retail.with_price_band(enriched(sales), on_invalid="null"), f"{out_dir}/enriched_sales_priced")
     priced = spark.read.parquet(f"{out_dir}/enriched_sales_priced")
-    replace_partitions(priced, affected.select(*PARTITION_COLUMNS), f"{out_dir}/enriched_sales",
-                       f"{work_dir}/content")
+    replace_partitions(priced, affected.select(*PARTITION_COLUMNS), f"{out_dir}/enriched_sales")
     write_table(retail.monthly_quantity_by_category(matched), f"{out_dir}/monthly_quantity")
     write_table(retail.revenue_by_store_category(matched), f"{out_dir}/revenue", "csv", header=True)
